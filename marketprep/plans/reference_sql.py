@@ -44,7 +44,11 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(n)}\n)" for n in order[:-1]]
     main = _body(name)
-    return (f"WITH {', '.join(ctes)}\n{main}" if ctes else main) + "\n"
+    if not ctes:
+        return main + "\n"
+    if main[:5].upper() == "WITH ":
+        return f"WITH {', '.join(ctes)},\n{main[5:]}\n"
+    return f"WITH {', '.join(ctes)}\n{main}\n"
 
 
 def available() -> list[str]:
