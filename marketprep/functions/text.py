@@ -35,7 +35,7 @@ def strip_ws(col: Column) -> Column:
 
 def clean_text(col: Column) -> Column:
     """NULL becomes ''; ``<...>`` runs are deleted; white space runs become one space; trimmed."""
-    no_tags = F.regexp_replace(F.coalesce(col, F.lit("")), r"<[^>]*>", "")
+    no_tags = F.regexp_replace(F.coalesce(col, F.lit("")), r"<[^>]+>", "")
     return strip_ws(F.regexp_replace(no_tags, WHITESPACE_RUN, " "))
 
 
