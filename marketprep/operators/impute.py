@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketprep.functions.numeric import finite
 from marketprep.operators.ordering import global_position, position_rows
@@ -150,15 +151,18 @@ class RegressionImputer:
 
     def fit(self, train: DataFrame) -> RegressionImputer:
         known = train.where(finite(F.col(self.target).cast("double")).isNotNull())
-        cols = [*self.predictors, self.target]
-        n, means, gram = centred_gram(known, cols)
-        self.n = n
+        n, means, gram = centred_gram(known, [*self.predictors, self.target])
+        return self.solve(n, means, gram)
+
+    def solve(self, n: int, means: np.ndarray, gram: np.ndarray) -> RegressionImputer:
+        """Fit from the row count, means and centred cross-products of predictors then target."""
+        self.n = int(n)
         k = len(self.predictors)
         if n == 0:
             self.coef, self.intercept = [0.0] * k, 0.0
             return self
         sxx, sxy = gram[:k, :k], gram[:k, k]
-        scale = np.sqrt(np.diag(sxx))
+        scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
         live = scale > 1e-12 * max(1.0, float(scale.max()) if k else 1.0)
         beta = np.zeros(k)
         if live.any():
@@ -170,16 +174,149 @@ class RegressionImputer:
         self.intercept = float(means[k] - beta @ means[:k])
         return self
 
+    def _value(self, c: str) -> Column:
+        return finite(F.col(c).cast("double"))
+
     def prediction(self) -> Column:
-        out = F.lit(self.intercept)
-        for c, b in zip(self.predictors, self.coef):
-            if b != 0.0:
-                out = out + F.lit(b) * F.coalesce(finite(F.col(c).cast("double")), F.lit(0.0))
-        return out
+        terms = [F.lit(self.intercept)]
+        terms += [F.lit(b) * F.coalesce(self._value(c), F.lit(0.0)) for c, b in zip(self.predictors, self.coef)
+                  if b != 0.0]
+        # A balanced sum keeps the generated code shallow for designs with many predictors.
+        while len(terms) > 1:
+            terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+        return terms[0]
 
     def transform(self, df: DataFrame, flag: str | None = None) -> DataFrame:
-        y = finite(F.col(self.target).cast("double"))
+        y = self._value(self.target)
         cols = {self.target: F.coalesce(y, self.prediction())}
         if flag:
             cols = {flag: y.isNull(), **cols}
         return df.withColumns(cols)
+
+
+# ---------------------------------------------------------------------------
+# Many sequential regressions from one pass
+# ---------------------------------------------------------------------------
+
+# Above this many distinct null patterns the sequential fits read the data once each.
+MAX_NULL_PATTERNS = 256
+
+
+def _pattern(nullable: Sequence[str]) -> Column:
+    if not nullable:
+        return F.lit("")
+    return F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in nullable])
+
+
+@dataclass
+class PatternMoments:
+    """Cross-product matrices of the design, one per pattern of NULL columns.
+
+    Each training row belongs to the pattern of which ``nullable`` columns are
+    NULL in it. Within a pattern, every regression fill so far is the same
+    affine map of the row, so the moments of the filled data are
+    ``A S A'`` from the raw moments ``S``: a whole chain of regressions, each
+    using the fills of the ones before, is fitted from one pass over the data.
+    Values are shifted by their overall means first to keep the sums accurate.
+    """
+
+    cols: list[str]
+    nullable: list[str]
+    shift: np.ndarray
+    grams: dict[str, np.ndarray]
+    maps: dict[str, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def compute(cls, train: DataFrame, cols: Sequence[str], nullable: Sequence[str],
+                max_patterns: int = MAX_NULL_PATTERNS) -> PatternMoments | None:
+        """Two passes: pattern sizes and means, then the shifted moments. ``None`` past ``max_patterns``."""
+        cols, nullable = list(cols), list(nullable)
+        k = len(cols)
+        design = train.select(_pattern(nullable).alias("__pat"), *_design(cols))
+        sizes = (design.groupBy("__pat").agg(F.count(F.lit(1)).alias("n"),
+                                             *[F.sum(f"__x{i}").alias(f"s{i}") for i in range(k)])
+                 .limit(max_patterns + 1).collect())
+        if len(sizes) > max_patterns:
+            return None
+        total = sum(r["n"] for r in sizes)
+        shift = (np.array([[r[f"s{i}"] for i in range(k)] for r in sizes], dtype="float64").sum(axis=0) / total
+                 if total else np.zeros(k))
+
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            acc: dict[str, np.ndarray] = {}
+            for b in batches:
+                z = np.c_[np.ones(len(b)), b.iloc[:, 1:].to_numpy(dtype="float64") - shift]
+                for pat, idx in b.groupby("__pat").indices.items():
+                    zz = z[idx]
+                    acc[pat] = acc.get(pat, 0.0) + zz.T @ zz
+            iu = np.triu_indices(k + 1)
+            for pat, m in acc.items():
+                yield pd.DataFrame({"pat": pat, "cell": (iu[0] * (k + 1) + iu[1]).astype("int32"), "v": m[iu]})
+
+        cells = (design.mapInPandas(partial, "pat string, cell int, v double")
+                 .groupBy("pat", "cell").agg(F.sum("v").alias("v")).collect())
+        grams: dict[str, np.ndarray] = {}
+        for r in cells:
+            g = grams.setdefault(r["pat"], np.zeros((k + 1, k + 1)))
+            i, j = divmod(r["cell"], k + 1)
+            g[i, j] = g[j, i] = r["v"]
+        return cls(cols, nullable, shift, grams, {p: np.eye(k + 1) for p in grams})
+
+    def fit(self, target: str, predictors: Sequence[str]) -> RegressionImputer:
+        """Fit ``target`` on rows where it is known, with every earlier fill in place, then record its fill."""
+        t = self.nullable.index(target)
+        z = [0, *[self.cols.index(p) + 1 for p in predictors], self.cols.index(target) + 1]
+        g = np.zeros((len(z), len(z)))
+        for pat, s in self.grams.items():
+            if pat[t] == "0":
+                a = self.maps[pat][z]
+                g += a @ s @ a.T
+        n = g[0, 0]
+        model = RegressionImputer(target, list(predictors))
+        if n < 0.5:
+            return model.solve(0, np.zeros(0), np.zeros((0, 0)))
+        mean_z = g[0, 1:] / n
+        centred = g[1:, 1:] - n * np.outer(mean_z, mean_z)
+        model.solve(int(round(n)), mean_z + self.shift[np.array(z[1:]) - 1], centred)
+        fill = np.eye(len(self.cols) + 1)
+        row = np.zeros(len(self.cols) + 1)
+        beta = np.array(model.coef)
+        pz = np.array(z[1:-1])
+        row[0] = model.intercept - self.shift[z[-1] - 1] + float(beta @ self.shift[pz - 1])
+        row[pz] = beta
+        fill[z[-1]] = row
+        for pat in self.maps:
+            if pat[t] == "1":
+                self.maps[pat] = fill @ self.maps[pat]
+        return model
+
+
+def apply_fills(df: DataFrame, models: Sequence[RegressionImputer]) -> DataFrame:
+    """Apply a chain of regression fills in one vectorised pass per Arrow batch.
+
+    Each fill sees the fills before it, as in applying the models one by one.
+    A long chain of wide linear expressions would otherwise produce generated
+    code too large to compile, so the chain runs as NumPy products inside the
+    tasks, with Spark still partitioning the rows. Filled columns become double.
+    """
+    if not models:
+        return df
+    targets = {m.target for m in models}
+    schema = T.StructType([T.StructField(f.name, T.DoubleType() if f.name in targets else f.dataType, True)
+                           for f in df.schema.fields])
+    specs = [(m.target, list(m.predictors), np.asarray(m.coef, dtype="float64"), float(m.intercept))
+             for m in models]
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for target, preds, coef, b0 in specs:
+                y = pd.to_numeric(b[target], errors="coerce").astype("float64").to_numpy(copy=True)
+                miss = ~np.isfinite(y)
+                if miss.any():
+                    x = b.loc[miss, preds].apply(pd.to_numeric, errors="coerce").astype("float64").to_numpy()
+                    x[~np.isfinite(x)] = 0.0
+                    y[miss] = b0 + x @ coef
+                b[target] = y
+            yield b
+
+    return df.mapInPandas(fill, schema)

@@ -26,6 +26,7 @@ from marketprep.operators.series import BAR_ORDER
 from marketprep.plans import news as news_jobs
 from marketprep.plans import ticker_news as ticker_jobs
 from marketprep.plans.common import indicator_bars, stock_bars, table_location
+from marketprep.session import ensure_checkpoint_dir
 from marketprep.sources.tables import with_row_id, write_table
 
 # The stock return table: bar values and per-bar changes.
@@ -216,19 +217,25 @@ def _report(records: list[tuple], extra: dict[str, dict]) -> list[tuple]:
             for t, s, n in records]
 
 
+def _stored_split(table: DataFrame, cutoff: dt.date) -> DataFrame:
+    """The labelled feature table, computed once and checkpointed: every fit and both sides read it."""
+    ensure_checkpoint_dir(table.sparkSession)
+    return _split(table, cutoff).checkpoint(eager=True)
+
+
 def _preprocess_stock(spark: SparkSession, root: str, cutoff: dt.date) -> tuple[list[tuple], dict]:
-    table = _split(feat.stock_features(stock_bars(spark, root)), cutoff)
+    table = _stored_split(feat.stock_features(stock_bars(spark, root)), cutoff)
     train, test = _sides(table)
-    train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order())
+    train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), stored=True)
     train, test, robust, standard = scale_splits(train, test)
     counts = _write_sides(spark, "stock_prices", train, test, scaler_state(robust, standard))
     return counts, _summary(nulls, robust, standard)
 
 
 def _preprocess_indicators(spark: SparkSession, root: str, cutoff: dt.date) -> tuple[list[tuple], dict]:
-    table = _split(feat.indicator_features(indicator_bars(spark, root)), cutoff)
+    table = _stored_split(feat.indicator_features(indicator_bars(spark, root)), cutoff)
     train, test = _sides(table)
-    train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order())
+    train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), stored=True)
     train, test, robust, standard = scale_splits(train, test)
     counts = _write_sides(spark, "market_indicators", train, test, scaler_state(robust, standard))
     return counts, _summary(nulls, robust, standard)

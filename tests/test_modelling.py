@@ -190,3 +190,19 @@ def test_write_splits_counts(spark, sf0001):
     bars = jobs.stock_bars(spark, sf0001)
     assert got[("stock_prices", "train")] == bars.where(F.col("date") <= cutoff).count()
     assert got[("stock_prices", "test")] == bars.where(F.col("date") > cutoff).count()
+
+
+def test_pattern_moments_match_sequential_fits(spark, sf001):
+    base = jobs._return_table(spark, sf001)
+    train, test = base.where("split = 'train'"), base.where("split = 'test'")
+    # Made-up gaps so that several columns need fills that feed each other.
+    holes = {"open": "id % 5 = 0", "high": "id % 7 = 1", "volume": "id % 11 = 2", "close": "id % 3 = 0"}
+    train = train.withColumns({c: F.when(F.expr(cond), None).otherwise(F.col(c)) for c, cond in holes.items()})
+    one = handle_nulls(train, test, "ticker", jobs.bar_order())
+    many = handle_nulls(train, test, "ticker", jobs.bar_order(), max_patterns=0)
+    assert one[2].regressed == many[2].regressed and len(one[2].regressed) >= 4
+    cols = ["id", *jobs.RETURN_COLUMNS]
+    a = one[0].unionByName(one[1]).select(*cols).orderBy("id").toPandas()
+    b = many[0].unionByName(many[1]).select(*cols).orderBy("id").toPandas()
+    assert a.shape == b.shape and a.notna().equals(b.notna())
+    assert np.allclose(a.fillna(0).to_numpy(float), b.fillna(0).to_numpy(float), rtol=1e-7, atol=1e-9)
