@@ -223,21 +223,14 @@ def _stored_split(table: DataFrame, cutoff: dt.date) -> DataFrame:
     return _split(table, cutoff).checkpoint(eager=True)
 
 
-def _preprocess_stock(spark: SparkSession, root: str, cutoff: dt.date) -> tuple[list[tuple], dict]:
-    table = _stored_split(feat.stock_features(stock_bars(spark, root)), cutoff)
+def _preprocess_series(spark: SparkSession, name: str, features: DataFrame, cutoff: dt.date
+                       ) -> tuple[list[tuple], dict]:
+    """Split a per-series feature table, impute within each series, scale, and store both sides."""
+    table = _stored_split(features, cutoff)
     train, test = _sides(table)
     train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), stored=True)
     train, test, robust, standard = scale_splits(train, test)
-    counts = _write_sides(spark, "stock_prices", train, test, scaler_state(robust, standard))
-    return counts, _summary(nulls, robust, standard)
-
-
-def _preprocess_indicators(spark: SparkSession, root: str, cutoff: dt.date) -> tuple[list[tuple], dict]:
-    table = _stored_split(feat.indicator_features(indicator_bars(spark, root)), cutoff)
-    train, test = _sides(table)
-    train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), stored=True)
-    train, test, robust, standard = scale_splits(train, test)
-    counts = _write_sides(spark, "market_indicators", train, test, scaler_state(robust, standard))
+    counts = _write_sides(spark, name, train, test, scaler_state(robust, standard))
     return counts, _summary(nulls, robust, standard)
 
 
@@ -262,25 +255,37 @@ def _summary(nulls, robust, standard) -> dict:
 REPORT_SCHEMA = "table_name string, split string, rows bigint, dropped string, imputed string, scaled string"
 
 
-def _run(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
-    cutoff, _ = _stock_cutoff(spark, root)
+def feature_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four feature tables computed from the landed tables (lazily; nothing runs here)."""
+    return {
+        "stock_prices": feat.stock_features(stock_bars(spark, root)),
+        "market_indicators": feat.indicator_features(indicator_bars(spark, root)),
+        "news_articles": _news_feature_table(spark, root),
+        "hf_news": feat.news_features(with_row_id(ticker_jobs.curated(spark, root)), with_sources=False),
+    }
+
+
+def preprocess(spark: SparkSession, tables: dict[str, DataFrame], cutoff: dt.date) -> DataFrame:
+    """Split, impute, scale and store each given feature table; one report row per stored side."""
     records: list[tuple] = []
     extra: dict[str, dict] = {}
-    for name in tables:
-        if name == "stock_prices":
-            counts, info = _preprocess_stock(spark, root, cutoff)
-        elif name == "market_indicators":
-            counts, info = _preprocess_indicators(spark, root, cutoff)
-        elif name == "news_articles":
-            counts, info = _preprocess_news(spark, name, _news_feature_table(spark, root), NEWS_FEATURES, cutoff)
+    for name, table in tables.items():
+        if name in ("stock_prices", "market_indicators"):
+            counts, info = _preprocess_series(spark, name, table, cutoff)
         else:
-            hf = feat.news_features(with_row_id(ticker_jobs.curated(spark, root)), with_sources=False)
-            counts, info = _preprocess_news(spark, name, hf, TICKER_NEWS_FEATURES, cutoff)
+            cols = NEWS_FEATURES if name == "news_articles" else TICKER_NEWS_FEATURES
+            counts, info = _preprocess_news(spark, name, table, cols, cutoff)
         records += counts
         extra[name] = info
     return spark.createDataFrame(_report(records, extra), REPORT_SCHEMA)
 
 
+def _run(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    cutoff, _ = _stock_cutoff(spark, root)
+    tables = feature_tables(spark, root)
+    return preprocess(spark, {n: tables[n] for n in names}, cutoff)
+
+
 def preprocess_stock_prices(spark: SparkSession, root: str) -> DataFrame:
     """Split, impute and scale the stock feature table; store ``train_``/``test_stock_prices``."""
     return _run(spark, root, ["stock_prices"])

@@ -206,3 +206,12 @@ def test_pattern_moments_match_sequential_fits(spark, sf001):
     b = many[0].unionByName(many[1]).select(*cols).orderBy("id").toPandas()
     assert a.shape == b.shape and a.notna().equals(b.notna())
     assert np.allclose(a.fillna(0).to_numpy(float), b.fillna(0).to_numpy(float), rtol=1e-7, atol=1e-9)
+
+
+def test_build_dataset_counts(spark, sf0001):
+    from marketprep.plans.pipeline import build_dataset
+    got = {(r["table_name"], r["split"]): r["rows"] for r in build_dataset(spark, sf0001).collect()}
+    stock = got[("stock_prices", "all")]
+    assert got[("stock_prices", "train")] + got[("stock_prices", "test")] == stock
+    assert len([k for k in got if k[1] in ("train", "test")]) == 8
+    assert got[("companies", "all")] > 0
