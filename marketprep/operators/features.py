@@ -9,6 +9,7 @@ from marketprep.functions.numeric import RATIO_EPSILON, safe_div
 from marketprep.functions.text import headline_len
 from marketprep.operators import calendar as cal
 from marketprep.operators import series as s
+from marketprep.operators.skew import HOT_SERIES_ROWS, per_series
 
 RETURN_LAGS = (1, 2, 3, 5, 10)
 WINDOWS = (7, 14, 30)
@@ -102,30 +103,33 @@ def calendar_columns(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumns(cols)
 
 
-def stock_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
+def _stock_series(df: DataFrame, keys: list[str]) -> DataFrame:
+    df = bar_returns(df, keys)
+    df = bar_ratios(df)
+    df = volume_features(df, keys)
+    df = return_lags(df, keys)
+    df = return_volatility(df, keys)
+    df = close_moving_averages(df, keys)
+    return ewm_returns(df, keys)
+
+
+def stock_features(bars: DataFrame, key: str = "ticker", hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
     """All 68 stock features appended to the bar columns, in declared order.
 
     Series features are NULL on rows with a NULL key; calendar features are
-    filled for every row.
+    filled for every row. A series above ``hot_rows`` rows is spread over
+    range partitions (see ``skew.per_series``).
     """
     base = list(bars.columns)
-    df = bar_returns(bars, key)
-    df = bar_ratios(df)
-    df = volume_features(df, key)
-    df = return_lags(df, key)
-    df = return_volatility(df, key)
-    df = close_moving_averages(df, key)
-    df = ewm_returns(df, key)
+    df = per_series(bars, key, s.BAR_ORDER, _stock_series, hot_rows=hot_rows)
     df = calendar_columns(df)
     keyed = F.col(key).isNotNull()
     series_cols = [F.when(keyed, F.col(c)).alias(c) for c in STOCK_SERIES_FEATURES]
     return df.select(*base, *series_cols, *STOCK_CALENDAR_FEATURES)
 
 
-def indicator_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
-    """The ten indicator features; every statistic restarts in each series."""
-    base = list(bars.columns)
-    w = s.series_window(key)
+def _indicator_series(bars: DataFrame, keys: list[str]) -> DataFrame:
+    w = s.series_window(keys)
     df = bars.withColumns({
         "indicator_return": s.pct_change("close", w),
         "indicator_log_return": s.log_change("close", w),
@@ -136,7 +140,13 @@ def indicator_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
     df = df.withColumn("__x", s.prev("indicator_return", w))
     df = df.withColumn("indicator_vol_7d", s.trailing_mean_incl("__x", w, 7))
     df = df.withColumn("indicator_ma_ratio", s.ratio_to("close", F.col("indicator_ma_7")))
-    df = s.add_ewm_means(df, "__x", key, s.BAR_ORDER, {"indicator_ewm_12": 12.0})
+    return s.add_ewm_means(df, "__x", keys, s.BAR_ORDER, {"indicator_ewm_12": 12.0})
+
+
+def indicator_features(bars: DataFrame, key: str = "ticker", hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    """The ten indicator features; every statistic restarts in each series."""
+    base = list(bars.columns)
+    df = per_series(bars, key, s.BAR_ORDER, _indicator_series, hot_rows=hot_rows)
     return df.select(*base, *INDICATOR_FEATURES)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from marketprep.operators import calendar as cal
 from marketprep.operators import features as feat
 from marketprep.operators.encode import level_counts
+from marketprep.operators.series import BAR_ORDER
+from marketprep.operators.skew import per_series
 from marketprep.plans.common import indicator_bars, landed, stock_bars, table_location
 from marketprep.sources import quotes
 from marketprep.sources.tables import write_table
@@ -60,34 +62,39 @@ def _bar_view(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select("ticker", "date", *cols)
 
 
+def _per_ticker(bars: DataFrame, fn) -> DataFrame:
+    """Window features per ticker, with hot tickers spread over range partitions."""
+    return per_series(bars, "ticker", BAR_ORDER, fn)
+
+
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:
-    df = feat.bar_returns(stock_bars(spark, root))
+    df = _per_ticker(stock_bars(spark, root), feat.bar_returns)
     return _bar_view(df, ["close", "daily_return", "log_return", "gap", "volume_change"])
 
 
 def return_lags(spark: SparkSession, root: str) -> DataFrame:
-    df = feat.return_lags(feat.bar_returns(stock_bars(spark, root)))
+    df = _per_ticker(stock_bars(spark, root), lambda d, k: feat.return_lags(feat.bar_returns(d, k), k))
     return _bar_view(df, ["close", *[f"return_lag_{k}d" for k in feat.RETURN_LAGS]])
 
 
 def close_moving_averages(spark: SparkSession, root: str) -> DataFrame:
-    df = feat.close_moving_averages(stock_bars(spark, root))
+    df = _per_ticker(stock_bars(spark, root), feat.close_moving_averages)
     return _bar_view(df, ["close", *[f"close_ma_{n}" for n in feat.WINDOWS],
                           *[f"close_ma_ratio_{n}" for n in feat.WINDOWS]])
 
 
 def return_volatility(spark: SparkSession, root: str) -> DataFrame:
-    df = feat.return_volatility(feat.bar_returns(stock_bars(spark, root)))
+    df = _per_ticker(stock_bars(spark, root), lambda d, k: feat.return_volatility(feat.bar_returns(d, k), k))
     return _bar_view(df, ["close", *[f"volatility_{n}d" for n in feat.WINDOWS]])
 
 
 def volume_features(spark: SparkSession, root: str) -> DataFrame:
-    df = feat.volume_features(stock_bars(spark, root))
+    df = _per_ticker(stock_bars(spark, root), feat.volume_features)
     return _bar_view(df, ["volume", "volume_ma_7", "volume_ratio"])
 
 
 def ewm_returns(spark: SparkSession, root: str) -> DataFrame:
-    df = feat.ewm_returns(feat.bar_returns(stock_bars(spark, root)))
+    df = _per_ticker(stock_bars(spark, root), lambda d, k: feat.ewm_returns(feat.bar_returns(d, k), k))
     return _bar_view(df, ["close", *[f"ewm_return_{n}" for n in feat.EWM_SPANS]])
 
 

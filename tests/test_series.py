@@ -146,3 +146,42 @@ def test_stock_features_plan_has_no_python(spark, sf0001):
     plan = market.stock_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_hot_series_spread_over_partitions_match_plain_windows(spark, sf001):
+    from marketprep.operators.features import STOCK_FEATURES, indicator_features, stock_features
+    from marketprep.plans.common import indicator_bars, stock_bars
+    from tests.conftest import assert_rows_close
+
+    bars = stock_bars(spark, sf001).drop("id").cache()
+    plain = stock_features(bars)
+    # hot_rows=0 treats every ticker as hot, so each series is cut across range partitions.
+    spread = stock_features(bars, hot_rows=0)
+    cols = ["ticker", "date", "open", "high", "low", "close", "volume", *STOCK_FEATURES]
+    assert_rows_close([tuple(r) for r in spread.select(*cols).collect()],
+                      [tuple(r) for r in plain.select(*cols).collect()], places=9)
+    ind = indicator_bars(spark, sf001).drop("id").cache()
+    assert_rows_close([tuple(r) for r in indicator_features(ind, hot_rows=0).collect()],
+                      [tuple(r) for r in indicator_features(ind).collect()], places=9)
+
+
+def test_halo_reaches_back_across_small_partitions(spark):
+    from marketprep.operators.features import bar_returns, return_volatility
+    from marketprep.operators.skew import per_series
+    from tests.conftest import assert_rows_close
+
+    # A made-up series of 400 bars cut into 64 range partitions, so the 30-row look-back spans several.
+    day0 = dt.date(2020, 1, 1)
+    rows = [("T", day0 + dt.timedelta(days=i), float(i), float(i + 2), float(i - 1), float(i + 1 + i % 7), i * 10)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "ticker string, date date, open double, high double, low double, "
+                                     "close double, volume long")
+
+    def fn(d, k):
+        return return_volatility(bar_returns(d, k), k)
+
+    plain = per_series(df, "ticker", ("date",), fn)
+    spread = per_series(df, "ticker", ("date",), fn, hot_rows=0, partitions=64)
+    cols = ["date", "daily_return", "volatility_30d"]
+    assert_rows_close([tuple(r) for r in spread.select(*cols).collect()],
+                      [tuple(r) for r in plain.select(*cols).collect()], places=9)
