@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from marketprep.functions.numeric import finite
 from marketprep.operators.ordering import global_position, position_rows
+from marketprep.operators.skew import HOT_SERIES_ROWS, largest_series
 
 MIN_PREDICTORS = 2
 MIN_KNOWN_TARGETS = 50
@@ -47,26 +48,43 @@ def interpolate_by_key(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
     return out.withColumns(new).drop("__p")
 
 
-def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Column], suffix: str = "") -> DataFrame:
-    """Fill NULLs linearly by global row position in ``order`` for a table with no series key.
+def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Column], suffix: str = "",
+                         keys: Sequence[str] = ()) -> DataFrame:
+    """Fill NULLs linearly by row position in ``order``, within each ``keys`` group if given.
 
-    Rows are numbered by a range-partitioned sort (see ``ordering``). Each
-    partition fills from its own rows and, at its edges, from the nearest
-    known values of earlier and later partitions, which are found from one
-    small summary row per partition. No window spans the whole table.
+    Rows are numbered by a range-partitioned sort on (keys, order) (see
+    ``ordering``), so even a key holding a third of all rows spreads over
+    many partitions. Each partition fills from its own rows and, at its
+    edges, from the nearest known values of earlier and later partitions,
+    found from one small summary row per partition; a carried value is used
+    only when it belongs to the same key. No window spans a whole key.
     """
-    p = position_rows(df, order)
+    keys = list(keys)
+    p = position_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order])
     rows = p.rows.withColumn("__pos", global_position(p))
+    key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
+
+    def point(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).cast("double").alias("v"),
+                                                     key_struct.alias("k")))
+
     summary = rows.groupBy("__pid").agg(*[
-        agg(F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).cast("double").alias("v"))))
-        .alias(f"{name}{i}")
-        for i, c in enumerate(cols) for name, agg in (("f", F.min), ("l", F.max))
+        agg(point(c)).alias(f"{name}{i}") for i, c in enumerate(cols) for name, agg in (("f", F.min), ("l", F.max))
     ]).collect()
     by_pid = {r["__pid"]: r for r in summary}
     pids = sorted(by_pid)
     up = Window.partitionBy("__pid").orderBy("__idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     down = Window.partitionBy("__pid").orderBy(F.col("__idx").desc()).rowsBetween(Window.unboundedPreceding,
                                                                                    Window.currentRow)
+    point_type = rows.select(point(cols[0]).alias("x")).schema["x"].dataType.simpleString() if cols else ""
+    key_types = [df.schema[k].dataType for k in keys]
+
+    def lit_point(pt) -> Column:
+        k = (F.struct(*[F.lit(pt["k"][f"k{j}"]).cast(t).alias(f"k{j}") for j, t in enumerate(key_types)])
+             if keys else F.lit(0))
+        return F.struct(F.lit(int(pt["p"])).cast("bigint").alias("p"), F.lit(float(pt["v"])).alias("v"),
+                        k.alias("k"))
+
     new = {}
     for i, c in enumerate(cols):
         before, after, last_seen = {}, {}, None
@@ -83,18 +101,30 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
         def carry(table):
             pairs = [(pid, pt) for pid, pt in table.items() if pt is not None]
             if not pairs:
-                return F.lit(None).cast("struct<p:bigint,v:double>")
-            m = F.create_map(*[x for pid, pt in pairs for x in (
-                F.lit(pid), F.struct(F.lit(int(pt["p"])).cast("bigint").alias("p"), F.lit(float(pt["v"])).alias("v")))])
+                return F.lit(None).cast(point_type)
+            m = F.create_map(*[x for pid, pt in pairs for x in (F.lit(pid), lit_point(pt))])
             return F.element_at(m, F.col("__pid"))
 
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col("__pos").alias("p"), F.col(c).cast("double").alias("v")))
-        prev = F.coalesce(F.last(known, True).over(up), carry(before))
-        nxt = F.coalesce(F.last(known, True).over(down), carry(after))
+        def same_key(pt: Column) -> Column:
+            return F.when(pt["k"].eqNullSafe(key_struct), pt)
+
+        inner_prev, inner_next = F.last(point(c), True).over(up), F.last(point(c), True).over(down)
+        prev = same_key(F.when(inner_prev.isNotNull(), inner_prev).otherwise(carry(before)))
+        nxt = same_key(F.when(inner_next.isNotNull(), inner_next).otherwise(carry(after)))
         new[c + suffix] = _fill(F.col(c), F.col("__pos"), prev, nxt)
     return rows.withColumns(new).drop("__pid", "__idx", "__pos")
 
 
+def interpolate(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[Column],
+                suffix: str = "", hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    """Linear interpolation within key groups: windows per group, or a range-partitioned pass past ``hot_rows``."""
+    if not keys:
+        return interpolate_in_order(df, cols, order, suffix)
+    if largest_series(df, keys) > hot_rows:
+        return interpolate_in_order(df, cols, order, suffix, keys=keys)
+    return interpolate_by_key(df, cols, keys, order, suffix)
+
+
 # ---------------------------------------------------------------------------
 # Least squares
 # ---------------------------------------------------------------------------

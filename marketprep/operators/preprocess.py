@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 from marketprep.functions.numeric import finite
 from marketprep.operators import profile as prof
 from marketprep.operators.impute import (MAX_NULL_PATTERNS, MIN_KNOWN_TARGETS, MIN_PREDICTORS, PatternMoments,
-                                         RegressionImputer, apply_fills, interpolate_by_key,
-                                         interpolate_in_order)
+                                         RegressionImputer, apply_fills, interpolate)
 from marketprep.operators.scale import RobustScaler, StandardScaler
 from marketprep.session import ensure_checkpoint_dir
 
@@ -131,9 +130,7 @@ def _as_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _interpolate(df: DataFrame, cols: Sequence[str], key: str | None, order: Sequence[Column]) -> DataFrame:
-    if key:
-        return interpolate_by_key(df, cols, [key], order)
-    return interpolate_in_order(df, cols, order)
+    return interpolate(df, cols, [key] if key else [], order)
 
 
 def scale_splits(train: DataFrame, test: DataFrame, robust_cols: Sequence[str] = ROBUST_COLUMNS,

@@ -28,9 +28,10 @@ MAX_BROADCAST_RANGES = 1_000_000
 _LOW_BITS = (1 << 33) - 1
 
 
-def largest_series(df: DataFrame, key: str) -> int:
+def largest_series(df: DataFrame, key: str | Sequence[str]) -> int:
     """Rows of the largest series (one aggregate, combined map-side)."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).collect()[0]
+    keys = [key] if isinstance(key, str) else list(key)
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).collect()[0]
     return int(row["m"] or 0)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketprep.operators import features as feat
 from marketprep.operators import profile as prof
 from marketprep.operators import split as sp
-from marketprep.operators.impute import RegressionImputer, interpolate_by_key, interpolate_in_order
+from marketprep.operators.impute import RegressionImputer, interpolate, interpolate_in_order
 from marketprep.operators.preprocess import handle_nulls as impute_splits
 from marketprep.operators.preprocess import scale_splits
 from marketprep.operators.scale import RobustScaler, StandardScaler, approx_quantiles, scaler_state
@@ -105,7 +105,7 @@ def regression_impute(spark: SparkSession, root: str) -> DataFrame:
 def interpolate_fill(spark: SparkSession, root: str) -> DataFrame:
     """Missing volumes filled linearly by row position within each ticker and split."""
     table = _return_table(spark, root).select("ticker", "date", "split", *PRICE_COLUMNS)
-    filled = interpolate_by_key(table, ["volume"], ["ticker", "split"], bar_order(), suffix="_filled")
+    filled = interpolate(table, ["volume"], ["ticker", "split"], bar_order(), suffix="_filled")
     return filled.select("ticker", "date", "split", "volume_filled")
 
 

@@ -215,3 +215,22 @@ def test_build_dataset_counts(spark, sf0001):
     assert got[("stock_prices", "train")] + got[("stock_prices", "test")] == stock
     assert len([k for k in got if k[1] in ("train", "test")]) == 8
     assert got[("companies", "all")] > 0
+
+
+def test_keyed_interpolation_in_order_matches_windows(spark):
+    rng = np.random.default_rng(5)
+    # Made-up keyed series: one key holds most rows, others are short or have no known value.
+    rows = []
+    for k, n in (("hot", 2500), ("a", 7), ("b", 3), (None, 40)):
+        for i in range(n):
+            v = None if rng.random() < 0.5 else float(rng.integers(0, 50))
+            rows.append((k, i, None if k == "b" else v))
+    df = spark.createDataFrame(rows, "k string, i int, v double")
+    windows = {(r["k"], r["i"]): r["v_f"] for r in
+               interpolate_by_key(df, ["v"], ["k"], [F.col("i")], suffix="_f").collect()}
+    spread = {(r["k"], r["i"]): r["v_f"] for r in
+              interpolate_in_order(df, ["v"], [F.col("i")], suffix="_f", keys=["k"]).collect()}
+    assert windows.keys() == spread.keys()
+    for key, want in windows.items():
+        got = spread[key]
+        assert (got is None and want is None) or math.isclose(got, want), (key, got, want)
