@@ -234,13 +234,20 @@ def _preprocess_series(spark: SparkSession, name: str, features: DataFrame, cuto
     return counts, _summary(nulls, robust, standard)
 
 
+def _interpolate_gaps(df: DataFrame, cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Interpolate the columns that have NULLs (one count first; the ordered pass only when needed)."""
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    gaps = [c for c in cols if nulls[c]]
+    return interpolate_in_order(df, gaps, order) if gaps else df
+
+
 def _preprocess_news(spark: SparkSession, table_name: str, table: DataFrame, feature_cols: Sequence[str],
                      cutoff: dt.date) -> tuple[list[tuple], dict]:
-    table = _as_double(_split(table, cutoff), feature_cols)
+    table = _stored_split(_as_double(table, feature_cols), cutoff)
     train, test = _sides(table)
     order = [F.col("date").asc()]
-    train = interpolate_in_order(train, list(feature_cols), order)
-    test = interpolate_in_order(test, list(feature_cols), order)
+    train = _interpolate_gaps(train, feature_cols, order)
+    test = _interpolate_gaps(test, feature_cols, order)
     train, test, robust, standard = scale_splits(train, test, (), feature_cols)
     counts = _write_sides(spark, table_name, train, test, scaler_state(robust, standard))
     return counts, {"imputed": ",".join(feature_cols), "scaled": ",".join(standard.cols) if standard else ""}
