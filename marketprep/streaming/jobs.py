@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from marketprep.operators import features as feat
 from marketprep.operators import news as news_ops
+from marketprep.operators.series import BAR_ORDER
+from marketprep.operators.skew import per_series
 from marketprep.session import work_path
 from marketprep.sources import feeds, quotes
 from marketprep.sources.ticker_news import curate_ticker_news
@@ -134,8 +136,8 @@ def stock_returns_stream(spark: SparkSession, raw: DataFrame, symbols: DataFrame
 
     Each batch logs its bars; the series of the tickers it touched are then
     recomputed from all their logged bars (so a late row also corrects the
-    rows after it) and only those tickers' partitions of the result table
-    are replaced.
+    rows after it; a hot ticker is spread over range partitions) and only
+    those tickers' partitions of the result table are replaced.
     """
     symbols = symbols.select("ticker", "label", "kind")
 
@@ -145,7 +147,8 @@ def stock_returns_stream(spark: SparkSession, raw: DataFrame, symbols: DataFrame
         touched = bars.select("ticker").distinct()
         logged = spark.read.parquet(paths.log).drop("batch_id")
         series = logged.join(F.broadcast(touched), "ticker", "left_semi")
-        out = feat.return_volatility(feat.close_moving_averages(feat.bar_returns(series)))
+        out = per_series(series, "ticker", BAR_ORDER, lambda d, k: feat.return_volatility(
+            feat.close_moving_averages(feat.bar_returns(d, k), k), k))
         (out.select(*RETURN_STREAM_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ticker").parquet(paths.table))
 
