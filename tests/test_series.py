@@ -7,7 +7,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from marketprep.operators import features as feat
 from marketprep.operators import series as s
