@@ -317,3 +317,13 @@ def write_splits(spark: SparkSession, root: str) -> DataFrame:
     """Replace the eight train and test tables; rows stored in each, read back after writing."""
     return preprocess_splits(spark, root).select("table_name", "split", "rows")
 
+
+
+INDICATOR_PROFILE_COLUMNS = ("open", "high", "low", "close", "volume", *feat.INDICATOR_FEATURES)
+
+
+def indicator_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per indicator bar and feature column over the indicator rows up to the stock cutoff."""
+    cutoff, _ = _stock_cutoff(spark, root)
+    table = _split(feat.indicator_features(indicator_bars(spark, root)), cutoff)
+    return prof.null_profile(_train(table), INDICATOR_PROFILE_COLUMNS)

@@ -234,3 +234,16 @@ def test_keyed_interpolation_in_order_matches_windows(spark):
     for key, want in windows.items():
         got = spread[key]
         assert (got is None and want is None) or math.isclose(got, want), (key, got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_indicator_null_profile_against_pandas(spark, folder):
+    from marketprep.operators.features import indicator_features
+    from marketprep.plans.common import indicator_bars
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r["column_name"]: (r["nulls"], r["rows"]) for r in jobs.indicator_null_profile(spark, root).collect()}
+    cutoff = jobs.train_cutoff_date(spark, root).first()["cutoff"]
+    table = indicator_features(indicator_bars(spark, root)).where(F.col("date") <= cutoff).toPandas()
+    for c in jobs.INDICATOR_PROFILE_COLUMNS:
+        values = pd.to_numeric(table[c], errors="coerce").astype(float)
+        assert got[c] == (int((~np.isfinite(values)).sum()), len(table)), c
