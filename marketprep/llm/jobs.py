@@ -7,7 +7,7 @@ from secrets import token_hex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.llm import contamination, jaccard, language, licenses, neighbours, packing, pseudonyms, shards, toxicity
+from marketprep.llm import contamination, jaccard, language, licenses, neighbours, packing, passages, pseudonyms, shards, toxicity
 from marketprep.llm.batches import keep_rows
 from marketprep.llm.store import stored
 from marketprep.sources.tables import read_table, table_path
@@ -94,10 +94,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of rows that share an id."""
+    """Keep the document with the smallest id of each group of near duplicates; of repeated rows one stays."""
     groups = jaccard.near_duplicates(docs)
     first = groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -115,3 +115,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     cut = packing.token_pieces(docs.select("doc_id", "text"), packing.default_tokenizer())
     pieces = stored(cut.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"), "pieces")
     return packing.pack(pieces, ["doc_id", "piece"])
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur elsewhere."""
+    kept = passages.remove_repeated_passages(table(spark, root, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -21,7 +21,8 @@ FEATURES = 4096
 SAMPLE = 1000  # texts learned from per language
 SAMPLE_CHARS = 50_000  # longer texts are not learned from
 STEPS = 80
-UNKNOWN = "und"
+UNKNOWN = "und"  # no letters
+UNLISTED = "mis"  # what all texts with letters get if no language was learned
 
 FAMILIES = {
     "germanic": "en de nl sv da no nb nn is af fy lb",
@@ -123,13 +124,14 @@ def has_letter(column: pa.Array) -> np.ndarray:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Fit a model on about ``sample`` texts of each language, chosen by a hash of the text.
 
-    Rows without language or letters, and texts over SAMPLE_CHARS characters, are not learned from.
+    Rows without language or text, and texts over SAMPLE_CHARS characters, are not learned from. Without any
+    usable row the model knows one language, ``mis``.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([""], [UNLISTED])
     share = F.create_map(*(F.lit(x) for code, n in counts.items() for x in (code, min(1.0, sample / n))))
     rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).collect()
     return LanguageModel([r["text"] for r in rows], [r["lang"] for r in rows])

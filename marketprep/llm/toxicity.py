@@ -220,16 +220,24 @@ def _subset(x: Inputs, rows: np.ndarray) -> tuple[Inputs, np.ndarray]:
     return own, np.searchsorted(used, rows)
 
 
+def constant(label: float) -> ToxicityNet:
+    """A network that says the same of all texts."""
+    net = ToxicityNet()
+    net.p["out"][:], net.p["shift"][:] = 0, 8 * label - 4
+    return net
+
+
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityNet:
     """Train on about ``sample`` texts of each class, chosen by a hash of the text; equal texts count once.
 
-    Rows without text or label, and texts over SAMPLE_CHARS characters, are not learned from.
+    Rows without text or label, and texts over SAMPLE_CHARS characters, are not learned from. If all labels
+    are alike, so are the scores; without labels they are near 0.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
         F.col("label").isin(0, 1) & F.length("text").between(1, SAMPLE_CHARS))
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if len(counts) < 2:
-        raise ValueError("toxicity is learned from texts of both classes")
+        return constant(float(1 in counts))
     share = F.when(F.col("label") == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, sample / counts[0]))
     rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct().orderBy("text", "label").collect()
     return train([r["text"] for r in rows], [r["label"] for r in rows])
