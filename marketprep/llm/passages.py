@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketprep.llm.batches import hash_runs, hash_words, slices, split_words
+from marketprep.llm.batches import hash_runs, hash_words, mix, slices, split_words
 from marketprep.llm.fm_index import WordIndex
 from marketprep.llm.membership import Membership
 from marketprep.llm.store import stored
 
 WINDOW = 35
-FREQUENT = 2_000  # stretches of one anchor that a shard takes whole
+FREQUENT = 20_000  # stretches of one anchor that a shard takes whole
+BASE = np.uint64(0xD6E8FEB86659FD93)
 SHARD_STRETCHES = 8_000
 
 
@@ -58,6 +59,15 @@ class Stretches:
         self.text = np.searchsorted(first, self.start, "right") - 1
 
 
+    def contents(self) -> np.ndarray:
+        """A hash of the words of each stretch, from running sums of all word hashes."""
+        powers = np.full(len(self.hashes) + 1, BASE)
+        back = np.full(len(self.hashes) + 1, pow(int(BASE), -1, 1 << 64), np.uint64)
+        powers[0] = back[0] = 1
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * np.cumprod(powers)[:-1], dtype=np.uint64)])
+        return mix((sums[self.stop] - sums[self.start]) * np.cumprod(back)[self.start]).astype(np.int64)
+
+
 def _stretches(docs: DataFrame, text: str, window: int, known: object) -> DataFrame:
     """Where stretches with repeated anchors lie (``node`` is a text), and their words.
 
@@ -70,19 +80,25 @@ def _stretches(docs: DataFrame, text: str, window: int, known: object) -> DataFr
         for batch in batches:
             for part in slices(batch, text):
                 x = Stretches(part.column(text), window, frequent)
-                own = np.array(part.column("node").to_pylist(), np.int64)
+                own = part.column("node").to_numpy()
                 new = np.array([not (n in nodes or nodes.add(n)) for n in own.tolist()], bool)
-                rows = []
-                for i in np.flatnonzero(shared.may_have(x.key) | x.split).tolist():
-                    a, b, t = x.start[i], x.stop[i], x.text[i]
-                    content = int(hash_runs(x.hashes[a:b], b - a)[0].astype(np.int64))
-                    sent[content] += 1
-                    if new[t] or sent[content] <= 2:
-                        words = x.words.data[x.words.start[a] : x.words.end[b - 1]].tobytes() if sent[content] <= 2 else None
-                        rows.append((x.key[i], content, own[t] if new[t] else None, a - x.words.first[t], words))
-                if rows:
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["key", "content", "node", "start", "words"])
+                picked = np.flatnonzero(shared.may_have(x.key) | x.split)
+                text_of, content = x.text[picked], x.contents()[picked]
+                times = []
+                for c in content.tolist():
+                    sent[c] = times.append(sent[c]) or sent[c] + 1
+                send = np.array(times, np.int64) < 2
+                rows = np.flatnonzero(new[text_of] | send)
+                if not len(rows):
+                    continue
+                picked, text_of, send = picked[rows], text_of[rows], send[rows]
+                data = memoryview(x.words.data)
+                begin, end = x.words.start[x.start[picked]].tolist(), x.words.end[x.stop[picked] - 1].tolist()
+                words = [data[a:b].tobytes() if s else None for a, b, s in zip(begin, end, send.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.key[picked]), pa.array(content[rows]), pa.array(own[text_of], mask=~new[text_of]),
+                     pa.array(x.start[picked] - x.words.first[text_of]), pa.array(words, pa.binary())],
+                    names=["key", "content", "node", "start", "words"])
 
     return docs.select(F.xxhash64(text).alias("node"), text).mapInArrow(run, "key long, content long, node long, start long, words binary")
 
