@@ -5,8 +5,8 @@ set are dealt by hash into more parts than two similar sets can differ in, so th
 the tile of that part holds both. No similar pair is missed. Within the tiles, hashed bitmaps bound the
 overlap of a pair from above by bit counts, and exact intersections of the sorted sets decide.
 
-A large group of near copies shares many tiles. Each node is therefore first compared with the node that
-shares most, and pairs that this already connects are not compared again.
+A large group of near copies shares many tiles, which are joined and compared in blocks. Only links that
+connect something new leave a block, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ SHINGLE, PERCENT = 5, 80
 BAND = 1.5  # sizes in a band grow by this factor
 STRONG = 2  # shingles that a part needs to select a tile by itself
 BITMAP = 4096  # bits
+BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 2_000_000  # sets that are compared with each other in one place
 
 
 class Bands:
@@ -104,33 +105,27 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("bits_a", "bits_b"))
-            n, m = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            # A bit that only one map has stands for a shingle that only one set has.
-            overlap = np.minimum(n - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), m - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
-            fits = (100 + percent) * overlap >= percent * (n + m)
-            yield batch.select(["a", "b"]).filter(pa.array(fits))
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+def connect(sets: list[np.ndarray], bits: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all that similar pairs connect.
+
+    A bit that only one bitmap has stands for a shingle that only one set has, so the counts of such bits
+    bound the overlap from above. Pairs that pass and are not connected yet are intersected.
+    """
+    size, root, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        mine, others = bits[i], bits[i + 1 :]
+        overlap = np.minimum(size[i] - np.bitwise_count(mine & ~others).sum(1, dtype=np.int64),
+                             size[i + 1 :] - np.bitwise_count(others & ~mine).sum(1, dtype=np.int64))
+        likely = np.flatnonzero((100 + percent) * overlap >= percent * (size[i] + size[i + 1 :])) + i + 1
+        for j in likely.tolist():
+            if root[i] != root[j]:
+                both = np.concatenate([sets[i], sets[j]])
                 both.sort(kind="stable")
                 same = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * same >= percent * (len(both) - same))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def side(x: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
-
-    likely = pairs.join(side("a", "bits", "n"), "a").join(side("b", "bits", "n"), "b").mapInArrow(bound, "a long, b long")
-    return likely.join(side("a", "set"), "a").join(side("b", "set"), "b").mapInArrow(decide, "a long, b long")
+                if 100 * same >= percent * (len(both) - same):
+                    links.append((i, j))
+                    root[root == root[j]] = root[i]
+    return links
 
 
 def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
@@ -180,25 +175,31 @@ def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
     sets = stored(_sets(docs, [], text, length, "node long, n long, bits binary, set binary", make_sets)
                   .join(wanted, "node").dropDuplicates(["node"]), "sets")
 
-    # First every node with the one among its partners that shares most of its tiles with others.
-    weight = sets.select("node", F.struct((F.col("tiles") / F.sqrt("n")).alias("w"), "node").alias("weight"))
-    weighted = members.join(weight, "node")
-    centre = weighted.groupBy("tile").agg(F.max("weight").alias("centre"))
-    nearest = stored(weighted.join(centre, "tile").groupBy("node").agg(F.max("centre").alias("centre")).select(
-        F.col("node").alias("a"), F.col("centre.node").alias("b")).where("a <> b"), "nearest")
-    hung = stored(similar_pairs(nearest, sets, percent), "hung")
-    up = hung.select(F.col("a").alias("own"), F.col("b").alias("next"))
-    label = up.join(hung, up["next"] == hung["a"], "left").select(F.col("own").alias("node"), F.coalesce("b", "next").alias("label"))
-
-    # Then all pairs of a tile that are not connected yet; one side differs from the label that leads in the tile.
-    labelled = stored(members.join(label, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled")
-    counts = labelled.groupBy("tile", "label").count().groupBy("tile").agg(F.max(F.struct("count", "label")).alias("lead"), F.count("*").alias("labels"))
-    mixed = labelled.join(counts.where("labels > 1").select("tile", F.col("lead.label").alias("lead")), "tile")
-    outside = mixed.where("label <> lead").select("tile", F.col("node").alias("a"), F.col("label").alias("label_a"), "lead")
-    inside = mixed.select("tile", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    rest = (outside.join(inside, "tile").where("label_a <> label_b and (label_b = lead or a < b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return hung.union(similar_pairs(rest, sets, percent))
+    # Tiles that share their best connected node are one cell, so a pair meets in few cells. Large cells are
+    # cut into blocks, and each two blocks are compared by themselves.
+    degree = sets.select("node", "n", F.struct("tiles", "node").alias("degree"))
+    placed = members.join(degree, "node")
+    centre = placed.groupBy("tile").agg(F.max("degree").alias("best")).select("tile", F.col("best.node").alias("cell"))
+    cells = stored(placed.join(centre, "tile").select("cell", "node", "n").distinct(), "cells")
+    sizes = cells.groupBy("cell").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    packs = (cells.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("own"))))
+    dealt = cells.join(sizes, "cell").withColumn("own", own).withColumn("other", other)
+    dealt = dealt.withColumn("cell", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")))
+    dealt = dealt.withColumn("pack", F.when(F.col("blocks") == 1, F.pmod("cell", F.lit(packs))).otherwise(F.col("cell")))
+
+    def compare(pack: pa.Table) -> pa.Table:
+        pack = pack.sort_by("cell")
+        cell, node = pack.column("cell").to_numpy(), pack.column("node").to_numpy()
+        rows = [np.frombuffer(v, np.uint64) for v in pack.column("set").to_pylist()]
+        bits = np.frombuffer(b"".join(pack.column("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
+        edges = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(rows)]
+        links = [(node[a + i], node[a + j]) for a, b in zip(edges, edges[1:]) for i, j in connect(rows[a:b], bits[a:b], percent)]
+        return pa.table([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], names=["a", "b"])
+
+    return dealt.select("pack", "cell", "node").join(sets.select("node", "bits", "set"), "node").groupBy("pack").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
