@@ -18,11 +18,10 @@ def resolve_redirect(url: Column, redirector_host: str, param: str = "url") -> C
     first pass turns ``+`` into a space, the second keeps ``+``. A pass that
     fails keeps the value it was given. Other links are returned unchanged.
     """
-    host = F.try_parse_url(url, F.lit("HOST"))
-    raw = F.try_parse_url(url, F.lit("QUERY"), F.lit(param))
+    raw = F.nullif(F.regexp_extract(url, rf"^[^?#]*\?(?:[^#]*?&)?{param}=([^&#]*)", 1), F.lit(""))
     once = _decode_keep(raw)
-    twice = _decode_keep(F.replace(once, F.lit("+"), F.lit("%2B")))
-    wrapped = F.coalesce(host.contains(redirector_host), F.lit(False)) & (F.coalesce(F.length(raw), F.lit(0)) > 0)
+    twice = F.coalesce(F.try_url_decode(F.replace(once, F.lit("+"), F.lit("%2B"))), once)
+    wrapped = F.coalesce(url_host(url).contains(redirector_host), F.lit(False)) & raw.isNotNull()
     return F.when(wrapped, twice).otherwise(url)
 
 
@@ -32,12 +31,17 @@ def absolute_url(href: Column, base: Column) -> Column:
     return F.when(href.startswith("http"), href).otherwise(joined)
 
 
+# Links in pages often hold characters that a strict URI parser rejects, so host and path are cut out by position.
+_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
+_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
+
+
 def url_host(url: Column) -> Column:
-    return F.try_parse_url(url, F.lit("HOST"))
+    return F.regexp_extract(url, _HOST, 1)
 
 
 def url_path(url: Column) -> Column:
-    return F.try_parse_url(url, F.lit("PATH"))
+    return F.regexp_extract(url, _PATH, 1)
 
 
 def last_path_segment(path: Column) -> Column:

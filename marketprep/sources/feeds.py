@@ -50,7 +50,9 @@ FEED_SCHEMA = (f"channel struct<item: array<{_RSS_ITEM}>>, entry array<{_ATOM_EN
                "_corrupt_record string")
 
 # Root element of a feed document, after an optional declaration, comments or doctype.
-_FEED_ROOT = r"(?s)^\s*(<\?xml.*?\?>)?(\s|<!--.*?-->|<!DOCTYPE[^>]*>)*<(rss|feed)[\s>/]"
+# What precedes it is removed piece by piece, as one repeated group would need stack space for each line break.
+_FEED_PROLOGUE = r"(?s)<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>"
+_FEED_ROOT = r"^\s*+<(rss|feed)[\s>/]"
 
 
 def with_registry(payloads: DataFrame, registry: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def _parsed(body: Column) -> Column:
 
 def feed_document_ok(body: Column, parsed: Column) -> Column:
     """Well-formed XML whose root is an RSS document with a channel or an Atom feed."""
-    root = F.regexp_extract(body, _FEED_ROOT, 3)
+    root = F.regexp_extract(F.regexp_replace(body, _FEED_PROLOGUE, ""), _FEED_ROOT, 1)
     return (parsed["_corrupt_record"].isNull()
             & (((root == "rss") & parsed["channel"].isNotNull()) | (root == "feed")))
 
@@ -152,8 +154,8 @@ def first_per_search_url(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 _NOT_MARKUP = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
-_ANCHOR = r"(?is)<a\s[^>]*?\bhref\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)[^>]*>.*?</a\s*>"
-_HREF = r"(?is)^<a\s[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+_ANCHOR = r"(?is)<a(?=\s)[^>]*?\shref\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)[^>]*>.*?</a\s*>"
+_HREF = r"(?is)^<a(?=\s)[^>]*?\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
 _INNER = r"(?is)^<a\b[^>]*>(.*)</a\s*>$"
 
 
@@ -163,11 +165,6 @@ def _unescape_all(texts: pd.Series) -> pd.Series:
     return texts.map(lambda arr: None if arr is None else [None if t is None else _html.unescape(t) for t in arr])
 
 
-@F.pandas_udf(T.StringType())
-def unescape_html(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else _html.unescape(t))
-
-
 def listing_links(payloads: DataFrame, host: str = LISTING_HOST, prefixes=LISTING_PREFIXES,
                   skip_words=LISTING_SKIP_WORDS, min_text: int = LISTING_MIN_TEXT,
                   min_slug: int = LISTING_MIN_SLUG) -> DataFrame:
@@ -194,10 +191,11 @@ def listing_links(payloads: DataFrame, host: str = LISTING_HOST, prefixes=LISTIN
     def href(a: Column) -> Column:
         return F.concat(F.regexp_extract(a, _HREF, 1), F.regexp_extract(a, _HREF, 2), F.regexp_extract(a, _HREF, 3))
 
-    items = F.transform(F.arrays_zip(F.col("__a"), F.col("__t")), lambda z, i: F.struct(
+    pages = pages.withColumn("__h", _unescape_all(F.transform("__a", href)))
+    items = F.transform(F.arrays_zip(F.col("__h"), F.col("__t")), lambda z, i: F.struct(
         (i + 1).cast("int").alias("entry_pos"),
         clean_text(z["__t"]).alias("headline"),
-        absolute_url(href(z["__a"]), F.col("source_url")).alias("url")))
+        absolute_url(F.trim(z["__h"]), F.col("source_url")).alias("url")))
     pages = pages.withColumn("__i", items)
 
     def accepted(it: Column) -> Column:
