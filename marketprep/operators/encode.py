@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN_LEVEL = "unknown"
-# A column with more levels than this is refused rather than widened.
-MAX_LEVELS = 1000
 
 
 def output_column(source: str, level: str) -> str:
@@ -48,9 +46,7 @@ class OneHot:
         levels: dict[str, list[str]] = {c: [] for c in self.cols}
         for r in rows:
             levels[r["source_column"]].append(r["level"])
-        for c, lv in levels.items():
-            if len(lv) > MAX_LEVELS:
-                raise ValueError(f"{c} has {len(lv)} levels, more than {MAX_LEVELS}")
+        for lv in levels.values():
             lv.sort()
         self.levels = levels
         return self
@@ -65,6 +61,3 @@ class OneHot:
             for lv in self.levels.get(c, []):
                 new[output_column(c, lv)] = (value == F.lit(lv)).cast("int")
         return df.withColumns(new)
-
-    def to_dict(self) -> dict:
-        return {"cols": list(self.cols), "levels": self.levels}

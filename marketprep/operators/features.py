@@ -121,7 +121,8 @@ def stock_features(bars: DataFrame, key: str = "ticker", hot_rows: int = HOT_SER
     range partitions (see ``skew.per_series``).
     """
     base = list(bars.columns)
-    df = per_series(bars, key, s.BAR_ORDER, _stock_series, hot_rows=hot_rows)
+    df = per_series(bars, key, s.BAR_ORDER, _stock_series, hot_rows=hot_rows,
+                    carried=[f"ewm_return_{n}" for n in EWM_SPANS])
     df = calendar_columns(df)
     keyed = F.col(key).isNotNull()
     series_cols = [F.when(keyed, F.col(c)).alias(c) for c in STOCK_SERIES_FEATURES]
@@ -146,7 +147,7 @@ def _indicator_series(bars: DataFrame, keys: list[str]) -> DataFrame:
 def indicator_features(bars: DataFrame, key: str = "ticker", hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
     """The ten indicator features; every statistic restarts in each series."""
     base = list(bars.columns)
-    df = per_series(bars, key, s.BAR_ORDER, _indicator_series, hot_rows=hot_rows)
+    df = per_series(bars, key, s.BAR_ORDER, _indicator_series, hot_rows=hot_rows, carried=["indicator_ewm_12"])
     return df.select(*base, *INDICATOR_FEATURES)
 
 

@@ -193,7 +193,8 @@ class RegressionImputer:
             return self
         sxx, sxy = gram[:k, :k], gram[:k, k]
         scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
-        live = scale > 1e-12 * max(1.0, float(scale.max()) if k else 1.0)
+        # A column is constant if its spread is rounding noise next to its own values, whatever the others' units.
+        live = scale > 1e-12 * np.sqrt(scale**2 + n * np.asarray(means[:k], float) ** 2)
         beta = np.zeros(k)
         if live.any():
             d = scale[live]

@@ -12,8 +12,7 @@ from marketprep.functions.text import (CHART_KEYWORDS, INFRASTRUCTURE_KEYWORDS,
 
 ARRIVAL = ("source_rank", "payload_seq", "entry_pos")
 HISTOGRAM_BINS = 20
-# Sources above this count are refused by the dense date-by-source table.
-MAX_TIMELINE_SOURCES = 10_000
+TIMELINE_PARTS = 32
 
 
 def first_per_fingerprint(articles: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -80,22 +79,15 @@ def keyword_frequency(articles: DataFrame, keywords: Sequence[str] = CHART_KEYWO
 def source_timeline(articles: DataFrame) -> DataFrame:
     """Date-by-source counts in long form, 0 where a source published nothing that day.
 
-    Counts are aggregated per (date, source) first; the dense table is a pivot
-    of those counts over the distinct sources, unpivoted back to long form.
+    Counts are aggregated per (date, source) first. Every date then meets every
+    source in one of ``TIMELINE_PARTS`` parts, so the dense table is built in parallel.
     """
     rows = articles.where(F.col("date").isNotNull() & F.col("source").isNotNull())
     counts = rows.groupBy("date", "source").agg(F.count(F.lit(1)).alias("articles"))
-    sources = [r[0] for r in counts.select("source").distinct().limit(MAX_TIMELINE_SOURCES + 1).collect()]
-    if len(sources) > MAX_TIMELINE_SOURCES:
-        raise ValueError(f"more than {MAX_TIMELINE_SOURCES} sources for a dense timeline")
-    if not sources:
-        return counts.select("date", "source", "articles").limit(0)
-    sources.sort()
-    wide = counts.groupBy("date").pivot("source", sources).agg(F.first("articles"))
-    cells = F.array(*[F.struct(F.lit(s).alias("source"),
-                               F.coalesce(wide[i + 1], F.lit(0)).cast("bigint").alias("articles"))
-                      for i, s in enumerate(sources)])
-    return wide.select("date", F.explode(cells).alias("c")).select("date", "c.source", "c.articles")
+    sources = counts.select("source").distinct().withColumn("part", F.pmod(F.hash("source"), F.lit(TIMELINE_PARTS)))
+    dates = counts.select("date").distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TIMELINE_PARTS - 1))))
+    return dates.join(sources, "part").join(counts, ["date", "source"], "left").select(
+        "date", "source", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"))
 
 
 def length_histogram(articles: DataFrame, by: str = "source", bins: int = HISTOGRAM_BINS) -> DataFrame:

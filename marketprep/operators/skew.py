@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketprep.session import ensure_checkpoint_dir
@@ -96,14 +96,27 @@ def with_halo(df: DataFrame, key: str, order: Sequence[str], halo: int = HALO_RO
 
 
 def per_series(df: DataFrame, key: str, order: Sequence[str], fn: Callable[[DataFrame, list[str]], DataFrame],
-               halo: int = HALO_ROWS, hot_rows: int = HOT_SERIES_ROWS, partitions: int | None = None) -> DataFrame:
+               halo: int = HALO_ROWS, hot_rows: int = HOT_SERIES_ROWS, partitions: int | None = None,
+               carried: Sequence[str] = ()) -> DataFrame:
     """Apply window features ``fn(df, keys)`` per series, splitting hot series across partitions.
 
     ``fn`` must only look back (at most ``halo`` rows) within ``keys``. With
-    no series above ``hot_rows`` it runs once over ``[key]``.
+    no series above ``hot_rows`` it runs once over ``[key]``. Columns in
+    ``carried`` keep their last value through rows without one, however many;
+    it is handed on from partition to partition.
     """
     if largest_series(df, key) <= hot_rows:
         return fn(df, [key])
     spread = with_halo(df, key, order, halo, partitions)
     out = fn(spread, ["__pid", key])
-    return out.where(~F.col("__halo")).drop("__pid", "__idx", "__halo")
+    out = out.where(~F.col("__halo"))
+    if carried:
+        last = [F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))))["value"].alias(f"__last_{c}")
+                for c in carried]
+        before = Window.partitionBy("__key").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+        ends = out.groupBy("__pid", F.col(key).alias("__key")).agg(*last).select("__pid", "__key", *[
+            F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__last_{c}") for c in carried])
+        ends = ends.withColumnRenamed("__pid", "__end_pid")
+        out = out.join(ends, (F.col("__pid") == F.col("__end_pid")) & F.col(key).eqNullSafe(F.col("__key")), "left")
+        out = out.withColumns({c: F.coalesce(c, f"__last_{c}") for c in carried}).drop("__end_pid", "__key", *[f"__last_{c}" for c in carried])
+    return out.drop("__pid", "__idx", "__halo")

@@ -111,7 +111,7 @@ def stock_features(spark: SparkSession, root: str) -> DataFrame:
 def indicator_features(spark: SparkSession, root: str) -> DataFrame:
     """Every indicator bar with its ten features; stores them on ``market_indicators`` by id."""
     df = feat.indicator_features(indicator_bars(spark, root))
-    stored = write_table(df, table_location(spark, "market_indicators_features"))
+    stored = write_table(df, table_location(spark, "market_indicators"))
     return stored.select("indicator", "date", "close", *feat.INDICATOR_FEATURES)
 
 

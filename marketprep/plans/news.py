@@ -76,6 +76,13 @@ def relevant_news(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def relevant_news_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row about the keyword-filtered news: rows, first and last date, distinct sources."""
+    return relevant(spark, root).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_distinct("source").alias("sources"))
+
+
 def export_news_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write collected news as the live news CSV and return the file read back."""
     from marketprep.sources.csv_io import read_csv
@@ -95,7 +102,7 @@ def unparsed_payloads(spark: SparkSession, root: str) -> DataFrame:
 def live_news_features(spark: SparkSession, root: str) -> DataFrame:
     """Headline length and the day's article and distinct source counts, stored on ``news_articles``."""
     feats = news_features(collected(spark, root), with_sources=True)
-    stored = write_table(feats, table_location(spark, "news_articles_features"))
+    stored = write_table(feats, table_location(spark, "news_articles"))
     return stored.select("fingerprint", "date", "source", "headline_len", "daily_article_count", "daily_source_count")
 
 

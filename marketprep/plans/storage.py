@@ -132,4 +132,4 @@ def rebuild_encodings(spark: SparkSession, root: str) -> DataFrame:
     learned = OneHot(ONEHOT_SOURCES).fit(table)
     stale = [c for c in (*LEGACY_FLAGS, *learned.output_columns()) if c in table.columns]
     rebuilt = learned.transform(table.drop(*stale).withColumn("is_holiday", cal.holiday_flag("date")))
-    return write_table(rebuilt, table_location(spark, "stock_prices_encoded"))
+    return write_table(rebuilt, table_location(spark, "stock_prices"))

@@ -15,7 +15,8 @@ from marketprep.streaming import jobs as st
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return st.landed_stream(spark, root, schema, pattern=f"{name}.parquet")
+    """The table's own file, or all files that land in its folder; a pattern matches either."""
+    return st.landed_stream(spark, f"{root.rstrip('/')}/{name}.[p]arquet", schema)
 
 
 def streaming_news_collection(spark: SparkSession, root: str) -> DataFrame:

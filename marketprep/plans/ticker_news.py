@@ -55,5 +55,5 @@ def ticker_counts(spark: SparkSession, root: str) -> DataFrame:
 def ticker_news_features(spark: SparkSession, root: str) -> DataFrame:
     """Headline length and the day's curated headline count, stored on ``hf_news``."""
     feats = news_features(with_row_id(curated(spark, root)), with_sources=False)
-    stored = write_table(feats, table_location(spark, "hf_news_features"))
+    stored = write_table(feats, table_location(spark, "hf_news"))
     return stored.select("date", "ticker", "source", "headline", "headline_len", "daily_article_count")

@@ -43,10 +43,9 @@ class StreamPaths:
                    work_path(spark, *base, "table"))
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
-                  files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` (those matching ``pattern``) as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream with a declared schema; it may be a pattern of folders or files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
