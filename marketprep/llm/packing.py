@@ -111,7 +111,7 @@ def plan_sequences(histogram: np.ndarray, sequence: int = SEQUENCE) -> Counter:
     patterns = _patterns(np.flatnonzero(left), sequence)
     if len(patterns):
         use = _fit(patterns, left)
-        order = np.argsort(-use)
+        order = np.lexsort((-use, -patterns[:, 2]))  # the longest first: they have the fewest partners
         repeats = np.diff(np.floor(np.cumsum(use[order]) + 0.5), prepend=0).astype(int)  # keeps the total
         for pattern, n in zip(patterns[order[repeats > 0]].tolist(), repeats[repeats > 0].tolist()):
             own = Counter(x for x in pattern if x)
