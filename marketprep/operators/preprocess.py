@@ -138,12 +138,10 @@ def scale_splits(train: DataFrame, test: DataFrame, robust_cols: Sequence[str] =
                  ) -> tuple[DataFrame, DataFrame, RobustScaler | None, StandardScaler | None]:
     """Fit both scalers on ``train`` (after imputation) and apply them to both sides.
 
-    With an empty training side nothing is fitted and both sides are returned as they are.
+    A column without training values has a state of nulls and is left as it is on both sides.
     """
     rc = [c for c in robust_cols if c in train.columns]
     sc = [c for c in standard_cols if c in train.columns]
-    if train.limit(1).count() == 0:
-        return train, test, None, None
     robust = RobustScaler(rc).fit(train) if rc else None
     standard = StandardScaler(sc).fit(train) if sc else None
     for s in (robust, standard):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from marketprep.operators.preprocess import handle_nulls as impute_splits
 from marketprep.operators.preprocess import scale_splits
 from marketprep.operators.scale import RobustScaler, StandardScaler, approx_quantiles, scaler_state
 from marketprep.operators.series import BAR_ORDER
+from marketprep.operators.skew import per_series
 from marketprep.plans import news as news_jobs
 from marketprep.plans import ticker_news as ticker_jobs
 from marketprep.plans.common import indicator_bars, stock_bars, table_location
@@ -70,7 +72,7 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
 
 def _return_table(spark: SparkSession, root: str) -> DataFrame:
     cutoff, _ = _stock_cutoff(spark, root)
-    bars = feat.bar_returns(stock_bars(spark, root))
+    bars = per_series(stock_bars(spark, root), "ticker", BAR_ORDER, feat.bar_returns)
     return _split(bars, cutoff).select("id", "ticker", "date", "split", *RETURN_COLUMNS)
 
 
@@ -250,13 +252,17 @@ def _preprocess_news(spark: SparkSession, table_name: str, table: DataFrame, fea
     test = _interpolate_gaps(test, feature_cols, order)
     train, test, robust, standard = scale_splits(train, test, (), feature_cols)
     counts = _write_sides(spark, table_name, train, test, scaler_state(robust, standard))
-    return counts, {"imputed": ",".join(feature_cols), "scaled": ",".join(standard.cols) if standard else ""}
+    return counts, {"imputed": ",".join(feature_cols), "scaled": _scaled(standard)}
+
+
+def _scaled(*scalers: RobustScaler | StandardScaler | None) -> str:
+    """The columns that had training values to fit their scaling on."""
+    return ",".join(c for s in scalers if s for c in s.cols if s.stats[c]["n"])
 
 
 def _summary(nulls, robust, standard) -> dict:
-    scaled = [*(robust.cols if robust else ()), *(standard.cols if standard else ())]
     return {"dropped": ",".join(nulls.dropped), "imputed": ",".join(nulls.regressed + nulls.interpolated),
-            "scaled": ",".join(scaled)}
+            "scaled": _scaled(robust, standard)}
 
 
 REPORT_SCHEMA = "table_name string, split string, rows bigint, dropped string, imputed string, scaled string"
@@ -318,6 +324,13 @@ def write_splits(spark: SparkSession, root: str) -> DataFrame:
     return preprocess_splits(spark, root).select("table_name", "split", "rows")
 
 
+def split_scaler_state(spark: SparkSession, root: str) -> DataFrame:
+    """The scaling state stored beside the four pairs of split tables, one row per table and scaled column."""
+    stored = preprocess_splits(spark, root).where("split = 'train'").select("table_name", F.col("rows").alias("train_rows"))
+    states = [spark.read.schema(STATE_SCHEMA).json(table_location(spark, f"scaler_state_{name}"))
+              .withColumn("table_name", F.lit(name)) for name in SPLIT_TABLES]
+    return reduce(DataFrame.unionByName, states).join(stored, "table_name").select(
+        "table_name", "column_name", "method", "train_rows", "q1", "median", "q3", "mean", "sd")
 
 INDICATOR_PROFILE_COLUMNS = ("open", "high", "low", "close", "volume", *feat.INDICATOR_FEATURES)
 

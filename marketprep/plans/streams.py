@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketprep.plans.common import landed
+from marketprep.plans.common import landed, table_location
 from marketprep.schemas import PAYLOADS, RAW_QUOTES, RAW_TICKER_NEWS
 from marketprep.streaming import jobs as st
 
@@ -20,9 +20,10 @@ def _stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
 
 
 def streaming_news_collection(spark: SparkSession, root: str) -> DataFrame:
-    """Collected news kept current from the payload stream, one row per fingerprint."""
+    """Collected news kept current from the payload stream, one row per fingerprint, and upserted into ``news_articles``."""
     paths = st.StreamPaths.under(spark, "news_articles_stream", root)
-    st.collect_news_stream(spark, _stream(spark, root, "payloads", PAYLOADS), landed(spark, root, "registry"), paths)
+    st.collect_news_stream(spark, _stream(spark, root, "payloads", PAYLOADS), landed(spark, root, "registry"), paths,
+                           articles=table_location(spark, "news_articles"))
     return spark.read.parquet(paths.table).select(*st.NEWS_STREAM_COLUMNS)
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from marketprep.schemas import LANDED
+from marketprep.session import ensure_checkpoint_dir
 
 # Dimension tables above this many rows are joined by shuffle, not broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -34,6 +36,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def upsert_table(rows: DataFrame, path: str, key: str) -> None:
+    """Store ``rows`` in the table at ``path`` in place of those with their keys, or as a new table.
+
+    Other rows stay. Columns that only the table has are NULL in the stored rows. The merged rows are
+    checkpointed before they replace the table, so a lost executor does not need the old files again.
+    """
+    try:
+        held = rows.sparkSession.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_table(rows, path)
+        return
+    ensure_checkpoint_dir(rows.sparkSession)
+    others = held.join(rows.select(key), key, "left_anti")
+    write_table(rows.unionByName(others, allowMissingColumns=True).checkpoint(eager=True), path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows of a dimension table.
 

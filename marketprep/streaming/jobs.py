@@ -23,6 +23,7 @@ from marketprep.operators.series import BAR_ORDER
 from marketprep.operators.skew import per_series
 from marketprep.session import work_path
 from marketprep.sources import feeds, quotes
+from marketprep.sources.tables import upsert_table, write_table
 from marketprep.sources.ticker_news import curate_ticker_news
 
 
@@ -66,11 +67,12 @@ def _run(query, available_now: bool) -> None:
 # News collection
 # ---------------------------------------------------------------------------
 
-NEWS_STREAM_COLUMNS = ("fingerprint", "date", "headline", "url", "source", "source_rank", "payload_seq", "entry_pos")
+NEWS_STREAM_COLUMNS = ("fingerprint", "date", "headline", "summary", "url", "source", "source_categories", "tags",
+                       "source_rank", "payload_seq", "entry_pos")
 
 
 def collect_news_stream(spark: SparkSession, payloads: DataFrame, registry: DataFrame, paths: StreamPaths,
-                        available_now: bool = True) -> None:
+                        available_now: bool = True, articles: str | None = None) -> None:
     """Parse landing payloads per micro-batch and keep the collected-news table current.
 
     Parsing is row-local, so each batch parses only its own payloads and logs
@@ -78,6 +80,8 @@ def collect_news_stream(spark: SparkSession, payloads: DataFrame, registry: Data
     URL, then first per fingerprint in arrival order) are then taken over the
     logged candidates, so a row that arrives late but is earlier in arrival
     order still wins. The result table is replaced after each batch.
+
+    ``articles`` names a table shared with other collections; each batch upserts its articles there by fingerprint.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         p = feeds.with_registry(df, registry)
@@ -90,7 +94,9 @@ def collect_news_stream(spark: SparkSession, payloads: DataFrame, registry: Data
         candidates = entries_all.select(*feeds.ARTICLE_COLUMNS).unionByName(
             logged.where(listed).select(*feeds.ARTICLE_COLUMNS))
         table = news_ops.first_per_fingerprint(candidates.select(*feeds.ARTICLE_COLUMNS))
-        table.select(*NEWS_STREAM_COLUMNS).write.mode("overwrite").parquet(paths.table)
+        stored = write_table(table.select(*NEWS_STREAM_COLUMNS), paths.table)
+        if articles:
+            upsert_table(stored, articles, "fingerprint")
 
     query = payloads.writeStream.foreachBatch(batch).option("checkpointLocation", paths.checkpoint)
     _run(query, available_now)

@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketprep.operators.impute import RegressionImputer, interpolate_by_key, interpolate_in_order
-from marketprep.operators.preprocess import handle_nulls
-from marketprep.operators.scale import RobustScaler, StandardScaler, approx_quantiles, exact_quantiles
+from marketprep.operators.preprocess import handle_nulls, scale_splits
+from marketprep.operators.scale import RobustScaler, StandardScaler, approx_quantiles, exact_quantiles, scaler_state
 from marketprep.operators.split import cutoff_date
 from marketprep.plans import modelling as jobs
 from marketprep.plans.reference_sql import reference_sql
+from marketprep.plans.ticker_news import ticker_news_features
 from tests.conftest import assert_rows_close, duck, spark_rows
 
 SQL_JOBS = {
@@ -192,6 +193,27 @@ def test_write_splits_counts(spark, sf0001):
     assert got[("stock_prices", "test")] == bars.where(F.col("date") > cutoff).count()
 
 
+def test_split_scaler_state_is_read_back(spark, sf0001):
+    state = {(r["table_name"], r["column_name"]): r for r in jobs.split_scaler_state(spark, sf0001).collect()}
+    assert {table for table, _ in state} == set(jobs.SPLIT_TABLES)
+    cutoff = jobs.train_cutoff_date(spark, sf0001).first()["cutoff"]
+    news = ticker_news_features(spark, sf0001).where(F.col("date") <= F.lit(cutoff))
+    counts = [r["daily_article_count"] for r in news.collect()]  # never null, so nothing is imputed
+    got = state["hf_news", "daily_article_count"]
+    assert (got["method"], got["train_rows"], got["median"]) == ("standard", len(counts), None)
+    assert got["mean"] == pytest.approx(np.mean(counts)) and got["sd"] == pytest.approx(np.std(counts))
+    close = state["stock_prices", "close"]
+    assert close["method"] == "robust" and close["q1"] <= close["median"] <= close["q3"] and close["mean"] is None
+
+
+def test_scaling_without_training_rows(spark):
+    test = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    train, same, robust, standard = scale_splits(test.where("a > 1"), test, ["a"], ["b"])
+    assert train.count() == 0 and same.collect() == test.collect()
+    assert [(r["column_name"], r["n"], r["median"], r["mean"]) for r in scaler_state(robust, standard)] == [
+        ("a", 0, None, None), ("b", 0, None, None)]
+
+
 def test_pattern_moments_match_sequential_fits(spark, sf001):
     base = jobs._return_table(spark, sf001)
     train, test = base.where("split = 'train'"), base.where("split = 'test'")

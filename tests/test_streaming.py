@@ -67,6 +67,22 @@ def test_news_stream_equals_batch(spark, sf001):
     _same_rows(got.select(*st.NEWS_STREAM_COLUMNS), expected)
 
 
+def test_news_stream_upserts_into_the_article_table(spark, sf001):
+    registry = landed(spark, sf001, "registry")
+    expected = news.collected(spark, sf001).select(*st.NEWS_STREAM_COLUMNS)
+    articles = tempfile.mkdtemp(prefix="articles-") + "/table"
+    # Made up for the test: an outdated version of an article, and one that the stream never sees.
+    one = expected.limit(1)
+    held = one.withColumn("summary", F.lit("outdated")).unionByName(one.withColumn("fingerprint", F.lit("elsewhere")))
+    held.withColumn("headline_len", F.lit(1)).write.parquet(articles)
+    _run_in_two_sessions_of_landing(
+        spark, landed(spark, sf001, "payloads"), PAYLOADS, 2,
+        lambda s, p: st.collect_news_stream(spark, s, registry, p, articles=articles))
+    got = spark.read.parquet(articles)
+    assert got.where("fingerprint = 'elsewhere' and headline_len = 1").count() == 1
+    _same_rows(got.where("fingerprint <> 'elsewhere'").select(*st.NEWS_STREAM_COLUMNS), expected)
+
+
 def test_stock_return_stream_equals_batch(spark, odd):
     raw = landed(spark, odd, "raw_quotes")
     symbols = landed(spark, odd, "symbols")
