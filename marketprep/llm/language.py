@@ -21,6 +21,7 @@ FEATURES = 4096
 SAMPLE = 1000  # texts learned from per language
 SAMPLE_CHARS = 50_000  # longer texts are not learned from
 STEPS = 80
+ROWS = 256  # texts whose trigrams are counted at once
 UNKNOWN = "und"  # no letters
 UNLISTED = "mis"  # what all texts with letters get if no language was learned
 
@@ -40,6 +41,13 @@ FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.s
 
 def trigrams(column: pa.Array) -> np.ndarray:
     """A row for each text: square roots of its hashed trigram counts, scaled to length one."""
+    out = np.empty((len(column), FEATURES), np.float32)
+    for at in range(0, len(column), ROWS):
+        out[at : at + ROWS] = _trigrams(column.slice(at, ROWS))
+    return out
+
+
+def _trigrams(column: pa.Array) -> np.ndarray:
     padded = pc.binary_join_element_wise(" ", pc.fill_null(column, ""), " ", "")
     data, offsets = text_bytes(padded)
     low = LOWER[data].astype(np.uint32)
