@@ -13,7 +13,7 @@ class Membership:
     """Never denies a hash of the set. Others pass too, the more of them the larger the set is for the table."""
 
     def __init__(self, hashes: DataFrame, column: str, count: int):
-        self.bits = min(max((16 * count).bit_length(), LEAST_BITS), MOST_BITS)
+        self.bits = min(max((64 * count).bit_length(), LEAST_BITS), MOST_BITS)
         slot = F.shiftrightunsigned(column, 64 - self.bits) + 1  # positions count from 1
         rows = hashes.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
         self.table = np.zeros(1 << self.bits - 3, np.uint8)

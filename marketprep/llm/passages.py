@@ -5,7 +5,7 @@ hash, so equal windows have equal anchors. Anchors are counted first. Stretches
 done with; the others are dealt by anchor to shards. Each shard builds a compressed word index of its
 stretches, streams them through it by backward search, and reports the windows that occur again.
 
-An anchor that is very frequent would overload its shard, so its windows are dealt one by one by their own hash.
+An anchor that is very frequent would overload its shard, so its windows are counted and dealt one by one by their own hash.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class Stretches:
         for at in range(0, len(starts), 1 << 16):
             some = starts[at : at + (1 << 16)]
             least[at : at + (1 << 16)] = some + np.lib.stride_tricks.sliding_window_view(runs, choices)[some].argmin(1)
-        key = runs[least] if len(least) else np.zeros(0, np.uint64)
+        key = mix(runs[least]) if len(least) else np.zeros(0, np.uint64)  # least hashes are small; mixed, they are even again
         split = np.zeros(len(starts), bool)
         new = np.ones(len(starts), bool)
         new[1:] = (np.diff(least) != 0) | (np.diff(starts) != 1)
@@ -82,7 +82,7 @@ def _stretches(docs: DataFrame, text: str, window: int, known: object) -> DataFr
                 x = Stretches(part.column(text), window, frequent)
                 own = part.column("node").to_numpy()
                 new = np.array([not (n in nodes or nodes.add(n)) for n in own.tolist()], bool)
-                picked = np.flatnonzero(shared.may_have(x.key) | x.split)
+                picked = np.flatnonzero(shared.may_have(x.key))
                 text_of, content = x.text[picked], x.contents()[picked]
                 times = []
                 for c in content.tolist():
@@ -125,14 +125,23 @@ def _search(window: int) -> Callable[[pa.Table], pa.Table]:
 
 def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """``node`` (a text's xxhash64) and ``spans``, the word ranges (``first``, ``stop``) in it that occur elsewhere too."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                yield pa.RecordBatch.from_arrays([pa.array(Stretches(part.column(text), window).key)], names=["key"])
-
-    counts = stored(docs.select(text).mapInArrow(keys, "key long").groupBy("key").count().where("count > 1"), "anchors")
-    frequent = counts.where(F.col("count") > FREQUENT)
-    known = docs.sparkSession.sparkContext.broadcast((Membership(counts, "key", counts.count()), Membership(frequent, "key", frequent.count())))
+    def repeated_keys(split: object | None = None) -> DataFrame:
+        """Anchors that occur again or, given the frequent anchors, windows of these that do."""
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, text):
+                    x = Stretches(part.column(text), window, split and split.value)
+                    yield pa.RecordBatch.from_arrays([pa.array(x.key[x.split] if split else x.key)], names=["key"])
+
+        return docs.select(text).mapInArrow(keys, "key long").groupBy("key").count().where("count > 1")
+
+    spark = docs.sparkSession
+    shared = stored(repeated_keys(), "anchors")
+    frequent = shared.where(F.col("count") > FREQUENT)
+    often = Membership(frequent, "key", frequent.count())
+    if often.table.any():
+        shared = shared.union(stored(repeated_keys(spark.sparkContext.broadcast(often)), "windows"))
+    known = spark.sparkContext.broadcast((Membership(shared, "key", shared.count()), often))
     found = stored(_stretches(docs, text, window, known), "stretches")
     sent = found.where("words is not null")
     shards = sent.count() // SHARD_STRETCHES + 1
