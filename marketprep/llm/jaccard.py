@@ -138,17 +138,18 @@ def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
 
             def function(_: list, sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
                 nodes = [node_of(s) if len(s) else None for s in sets]
-                new = [(n, bands.tiles(s)) for n, s in zip(nodes, sets) if n is not None and not (n in seen or seen.add(n))]
+                new = [(n, len(s), bands.tiles(s)) for n, s in zip(nodes, sets) if n is not None and not (n in seen or seen.add(n))]
                 if known is not None:
-                    new = [(n, t[known.value.may_have(t)]) for n, t in new]
+                    new = [(n, size, t[known.value.may_have(t)]) for n, size, t in new]
                 if new:
+                    node, size, tile = zip(*new)
+                    times = [len(t) for t in tile]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate([t for _, t in new]).astype(np.int64)), pa.array(np.repeat([n for n, _ in new], [len(t) for _, t in new]))],
-                        names=["tile", "node"])
+                        [pa.array(np.concatenate(tile).astype(np.int64)), pa.array(np.repeat(node, times)), pa.array(np.repeat(size, times))], names=["tile", "node", "n"])
 
             return function
 
-        return _sets(docs, [], text, length, "tile long, node long", make)
+        return _sets(docs, [], text, length, "tile long, node long, n long", make)
 
     shared = stored(tiles(None).groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                     .where("low <> high").select("tile"), "tiles")
@@ -166,18 +167,16 @@ def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
             new = [i for i in np.flatnonzero(known_nodes.value.may_have(nodes)) if len(sets[i]) and not (nodes[i] in seen or seen.add(nodes[i]))]
             for at in range(0, len(new), 256):
                 some = new[at : at + 256]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[some]), pa.array([len(sets[i]) for i in some], pa.int64()), pa.array([bitmap(sets[i]).tobytes() for i in some]),
-                     pa.array([sets[i].tobytes() for i in some])], names=["node", "n", "bits", "set"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array([sets[i].tobytes() for i in some])], names=["node", "set"])
 
         return function
 
-    sets = stored(_sets(docs, [], text, length, "node long, n long, bits binary, set binary", make_sets)
-                  .join(wanted, "node").dropDuplicates(["node"]), "sets")
+    # Sets are large: they are shuffled by node once, and from there straight to where they are compared.
+    sets = _sets(docs, [], text, length, "node long, set binary", make_sets).join(wanted.select("node"), "node").dropDuplicates(["node"])
 
     # Tiles that share their best connected node are one cell, so a pair meets in few cells. Large cells are
     # cut into blocks, and each two blocks are compared by themselves.
-    degree = sets.select("node", "n", F.struct("tiles", "node").alias("degree"))
+    degree = wanted.select("node", F.struct("tiles", "node").alias("degree"))
     placed = members.join(degree, "node")
     centre = placed.groupBy("tile").agg(F.max("degree").alias("best")).select("tile", F.col("best.node").alias("cell"))
     cells = stored(placed.join(centre, "tile").select("cell", "node", "n").distinct(), "cells")
@@ -194,12 +193,12 @@ def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
         pack = pack.sort_by("cell")
         cell, node = pack.column("cell").to_numpy(), pack.column("node").to_numpy()
         rows = [np.frombuffer(v, np.uint64) for v in pack.column("set").to_pylist()]
-        bits = np.frombuffer(b"".join(pack.column("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
+        bits = np.stack([bitmap(r) for r in rows]).view(np.uint64)
         edges = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(rows)]
         links = [(node[a + i], node[a + j]) for a, b in zip(edges, edges[1:]) for i, j in connect(rows[a:b], bits[a:b], percent)]
         return pa.table([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], names=["a", "b"])
 
-    return dealt.select("pack", "cell", "node").join(sets.select("node", "bits", "set"), "node").groupBy("pack").applyInArrow(compare, "a long, b long")
+    return dealt.select("pack", "cell", "node").join(sets, "node").groupBy("pack").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
