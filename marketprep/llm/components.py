@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step hangs a node's larger and then its smaller neighbours on the smallest one it knows. The number
     of steps grows with the logarithm of the longest path. Only the sum and count of edges reach the driver.
     """
-    state, links = None, edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    state, links = None, stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     while True:
         links = stored(_small_star(_large_star(links)), "links")
         new = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
