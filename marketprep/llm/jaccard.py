@@ -1,12 +1,12 @@
-"""Find all documents whose word shingles agree at a Jaccard similarity, and group them.
+"""Find all documents whose word shingles agree at a Jaccard similarity, count these links and group them.
 
 Documents with equal shingle sets are one node. Nodes are laid out in tiles by size band: the shingles of a
 set are dealt by hash into more parts than two similar sets can differ in, so they agree in a whole part, and
 the tile of that part holds both. No similar pair is missed. Within the tiles, hashed bitmaps bound the
 overlap of a pair from above by bit counts, and exact intersections of the sorted sets decide.
 
-A large group of near copies shares many tiles, which are joined and compared in blocks. Only links that
-connect something new leave a block, never all pairs of a group.
+A large group of near copies shares many tiles, which are joined and compared in blocks. Each pair is decided
+in one place only. A count and one link for each set leave it, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -105,31 +105,56 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
-def connect(sets: list[np.ndarray], bits: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all that similar pairs connect.
+class Overlaps:
+    """Counts what one of some sets has in common with others; the items are numbered when first needed."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets, self.items = sets, None
+
+    def count(self, i: int, others: np.ndarray) -> np.ndarray:
+        if self.items is None:
+            names, number = np.unique(np.concatenate(self.sets), return_inverse=True)
+            self.items = np.split(number, np.cumsum([len(s) for s in self.sets])[:-1])
+            self.mine = np.zeros(len(names), bool)
+        self.mine[self.items[i]] = True
+        theirs = [self.items[j] for j in others.tolist()]
+        total = np.concatenate([[0], np.cumsum(self.mine[np.concatenate(theirs)])])
+        self.mine[self.items[i]] = False
+        return np.diff(total[np.cumsum([0, *map(len, theirs)])])
+
+
+def compare_sets(sets: list[np.ndarray], bits: np.ndarray, percent: int, copies: np.ndarray, block: np.ndarray,
+                 home: np.ndarray, earlier: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, one that similar pairs connect it with, and how many documents have a similar set.
 
     A bit that only one bitmap has stands for a shingle that only one set has, so the counts of such bits
-    bound the overlap from above. Pairs that pass and are not connected yet are intersected.
+    bound the overlap from above. All pairs that pass are intersected, except those that are decided in another
+    place: sets of one block away from its home, and sets that also meet in an earlier cell.
     """
-    size, root, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
+    size, root, links = np.array([len(s) for s in sets]), np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    shingles, cells, met = Overlaps(sets), Overlaps(earlier), np.array([len(e) > 0 for e in earlier])
     for i in range(len(sets) - 1):
         mine, others = bits[i], bits[i + 1 :]
         overlap = np.minimum(size[i] - np.bitwise_count(mine & ~others).sum(1, dtype=np.int64),
                              size[i + 1 :] - np.bitwise_count(others & ~mine).sum(1, dtype=np.int64))
         likely = np.flatnonzero((100 + percent) * overlap >= percent * (size[i] + size[i + 1 :])) + i + 1
-        for j in likely.tolist():
-            if root[i] != root[j]:
-                both = np.concatenate([sets[i], sets[j]])
-                both.sort(kind="stable")
-                same = int((both[1:] == both[:-1]).sum())
-                if 100 * same >= percent * (len(both) - same):
-                    links.append((i, j))
-                    root[root == root[j]] = root[i]
-    return links
-
-
-def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
-    """Pairs of similar nodes that connect all that similar pairs connect."""
+        likely = likely[home[i] | (block[likely] != block[i])]
+        if met[i] and met[likely].any():
+            likely = likely[cells.count(i, likely) == 0]
+        if len(likely):
+            similar = likely[(100 + percent) * shingles.count(i, likely) >= percent * (size[i] + size[likely])]
+            links[i] += copies[similar].sum()
+            links[similar] += copies[i]
+            for j in similar[root[similar] != root[i]]:
+                root[root == root[j]] = root[i]
+    return root, links
+
+
+def _links(docs: DataFrame, copies: DataFrame, text: str, length: int, percent: int) -> DataFrame:
+    """Pairs of nodes ``a`` and ``b`` that connect all that similar pairs connect, and the number of links of ``a``.
+
+    ``copies`` has the number of documents of each node. The numbers of a node add up over its rows.
+    """
     bands, spark = Bands(percent), docs.sparkSession
 
     def tiles(known: object | None) -> DataFrame:
@@ -171,9 +196,6 @@ def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
 
         return function
 
-    # Sets are large: they are shuffled by node once, and from there straight to where they are compared.
-    sets = _sets(docs, [], text, length, "node long, set binary", make_sets).join(wanted.select("node"), "node").dropDuplicates(["node"])
-
     # Tiles that share their best connected node are one cell, so a pair meets in few cells. Large cells are
     # cut into blocks, and each two blocks are compared by themselves.
     degree = wanted.select("node", F.struct("tiles", "node").alias("degree"))
@@ -186,23 +208,36 @@ def _links(docs: DataFrame, text: str, length: int, percent: int) -> DataFrame:
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("own"))))
     dealt = cells.join(sizes, "cell").withColumn("own", own).withColumn("other", other)
-    dealt = dealt.withColumn("cell", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")))
-    dealt = dealt.withColumn("pack", F.when(F.col("blocks") == 1, F.pmod("cell", F.lit(packs))).otherwise(F.col("cell")))
+    dealt = dealt.withColumn("home", F.col("other") == F.pmod(F.col("own") + 1, "blocks"))  # where a block is compared with itself
+    dealt = dealt.withColumn("place", F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")))
+    dealt = dealt.withColumn("pack", F.when(F.col("blocks") == 1, F.pmod("place", F.lit(packs))).otherwise(F.col("place")))
+
+    # Sets are large: they are shuffled by node once, and from there straight to where they are compared.
+    known_cells = cells.groupBy("node").agg(F.collect_list("cell").alias("cells")).join(copies, "node")
+    sets = _sets(docs, [], text, length, "node long, set binary", make_sets).join(known_cells, "node").dropDuplicates(["node"])
 
     def compare(pack: pa.Table) -> pa.Table:
-        pack = pack.sort_by("cell")
-        cell, node = pack.column("cell").to_numpy(), pack.column("node").to_numpy()
+        pack = pack.sort_by("place")
+        place, node, own, home, copies = (pack.column(c).to_numpy() for c in ("place", "node", "own", "home", "copies"))
         rows = [np.frombuffer(v, np.uint64) for v in pack.column("set").to_pylist()]
+        earlier = [np.array(v, np.int64) for v in pack.column("earlier").to_pylist()]
         bits = np.stack([bitmap(r) for r in rows]).view(np.uint64)
-        edges = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(rows)]
-        links = [(node[a + i], node[a + j]) for a, b in zip(edges, edges[1:]) for i, j in connect(rows[a:b], bits[a:b], percent)]
-        return pa.table([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], names=["a", "b"])
+        edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(rows)]
+        root, links = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        for a, b in zip(edges, edges[1:]):
+            found, links[a:b] = compare_sets(rows[a:b], bits[a:b], percent, copies[a:b], own[a:b], home[a:b], earlier[a:b])
+            root[a:b] = node[a + found]
+        return pa.table([pa.array(x[links > 0]) for x in (node, root, links)], names=["a", "b", "links"])
 
-    return dealt.select("pack", "cell", "node").join(sets, "node").groupBy("pack").applyInArrow(compare, "a long, b long")
+    joined = dealt.join(sets, "node").withColumn("earlier", F.filter("cells", lambda c: c < F.col("cell")))
+    return joined.select("pack", "place", "node", "own", "home", "copies", "earlier", "set").groupBy("pack").applyInArrow(
+        compare, "a long, b long, links long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of each document: the smallest key that links lead to.
+    """``key``, ``n_shingles``, ``component_id`` and ``n_links`` of each document.
+
+    ``component_id`` is the smallest key that links lead to, ``n_links`` the number of other rows that the document is linked with.
 
     Words are split at white space, A to Z in lower case. Two documents are linked if their sets of distinct
     shingles have a Jaccard similarity of at least ``percent`` hundredths. Null and empty texts have no
@@ -217,7 +252,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     kind = docs.schema[key].dataType.simpleString()
     nodes = stored(_sets(docs, [key], text, shingle, f"`{key}` {kind}, n_shingles long, node long", make), "nodes")
-    roots = connected_components(_links(docs, text, shingle, percent))
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    copies = nodes.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"))
+    links = stored(_links(docs, copies, text, shingle, percent), "links")
+    counts = links.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
+    known = copies.join(connected_components(links), "node", "left").join(counts, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    grouped = nodes.join(known, "node", "left")
     least = grouped.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id"))
-    return grouped.join(least, "root", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
+    return grouped.join(least, "root", "left").select(
+        key, "n_shingles", F.coalesce("component_id", key).alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -56,14 +56,15 @@ def lower(text):
 def test_near_duplicates_equal_all_pairs(docs, size, percent):
     rows = [(r.doc_id, words(lower(r.text))) for r in docs.collect()]
     sets = [{tuple(w[k : k + size]) for k in range(max(len(w) - size + 1, 1))} if w else set() for _, w in rows]
-    root = list(range(len(rows)))
+    root, links = list(range(len(rows))), Counter()
     for a, b in itertools.combinations(range(len(rows)), 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            links.update((a, b))
             root = [root[a] if r == root[b] else r for r in root]
     least = defaultdict(lambda: 10**9)
     for k, (i, _) in enumerate(rows):
         least[root[k]] = min(least[root[k]], i)
-    expected = sorted((i, len(sets[k]), least[root[k]]) for k, (i, _) in enumerate(rows))
+    expected = sorted((i, len(sets[k]), least[root[k]], links[k]) for k, (i, _) in enumerate(rows))
     assert sorted(tuple(r) for r in jaccard.near_duplicates(docs, shingle=size, percent=percent).collect()) == expected
 
 
@@ -73,6 +74,18 @@ def test_sets_in_blocks_are_all_compared(docs, monkeypatch):
     assert sorted(jaccard.near_duplicates(docs).collect()) == whole
 
 
+@pytest.mark.parametrize("rows", [3, 1000])
+def test_all_links_of_a_group_are_counted(spark, monkeypatch, rows):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", rows)
+    base = [f"w{k}" for k in range(200)]
+    texts = [" ".join([*base[:k], "other", *base[k + 1 :]]) for k in range(0, 200, 15)]  # some pairs are similar, others are not
+    texts += [" ".join(base[:-k]) for k in range(1, 30, 3)] + texts[:3]
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    expected = {i: sum(100 * len(a & b) >= 94 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    found = jaccard.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), percent=94)
+    assert {r.doc_id: r.n_links for r in found.collect()} == expected and len(set(expected.values())) > 2
+
+
 def test_benchmark_search_equals_plain_search(spark, docs):
     texts = [r.text for r in docs.collect()]
     items = [(1, texts[0]), (1, texts[0]), (2, texts[3] + " " + texts[4]), (3, "X"), (4, ""), (5, None), (None, "12, 34")]
