@@ -61,6 +61,28 @@ def _card(value: str, key: bytes) -> str | None:
     return _digits_like(value, f"{new}{luhn(new)}")
 
 
+def _card_runs(value: str, new: Callable[[str], str | None]) -> list[tuple[int, int]]:
+    """Where card numbers lie in groups of digits that other numbers may stand among: the valid runs that cover the most digits."""
+    groups = [m.span() for m in re.finditer(r"\d+", value)]
+    covered, last = [0], [0]  # of the first groups: digits in valid runs, and where a run that ends there begins
+    for end in range(1, len(groups) + 1):
+        most, begin, digits = covered[-1], end, 0
+        for start in range(end - 1, -1, -1):
+            digits += groups[start][1] - groups[start][0]
+            if digits > 19:
+                break
+            if digits >= 13 and covered[start] + digits > most and new(value[groups[start][0] : groups[end - 1][1]]) is not None:
+                most, begin = covered[start] + digits, start
+        covered.append(most)
+        last.append(begin)
+    out, end = [], len(groups)
+    while end:
+        if last[end] < end:
+            out.append((groups[last[end]][0], groups[end - 1][1]))
+        end = min(last[end], end - 1)
+    return out
+
+
 def _phone(value: str, key: bytes) -> str | None:
     """The country code stays, the national number is permuted."""
     code = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0]
@@ -93,6 +115,24 @@ def _address(value: str, key: bytes) -> str | None:
     return ".".join(str(b) for b in permute(int.from_bytes(parts, "big"), 1 << 32, key, "address").to_bytes(4, "big"))
 
 
+#: Characters of an account number by country.
+IBAN_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 "
+    "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 "
+    "MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 "
+    "SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
+
+
+def _iban_runs(value: str, new: Callable[[str], str | None]) -> list[tuple[int, int]]:
+    """The account number at the beginning, without what follows it; of unknown countries the longest valid one."""
+    ends = [m.end() for m in re.finditer(r"\w", value)]
+    length = IBAN_LENGTHS.get(value[:2])
+    for n in [length] if length else range(len(ends), 14, -1):
+        if n <= len(ends) and not value[ends[n - 1] : ends[n - 1] + 1].strip() and new(value[: ends[n - 1]]) is not None:
+            return [(0, ends[n - 1])]
+    return []
+
+
 def _iban(value: str, key: bytes) -> str | None:
     """The country stays; digits and letters of the account are permuted among their like, and the check digits follow."""
     def rest(plain: str) -> int:
@@ -153,13 +193,17 @@ def _secret(value: str, key: bytes) -> str:
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.%+-])[\w%+-]+(?:\.[\w%+-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _mail),
     "secret": (r"(?i:(?<=token = \")|(?<=secret = \")|(?<=api_key = \")|(?<=password = \"))[^\s\"]{8,}(?=\")", _secret),
-    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
+    "iban": (r"\b(?=([A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}\w?))", _iban),
     "date": (r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])", _day),
     "address": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)", _address),
     "social": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
-    "card": (r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)", _card),
+    "card": (r"(?<![\w+])\d+(?:[ -]\d+)*(?!\w)", _card),
     "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", _phone),
 }
+#: Kinds whose values are looked for inside of a match.
+RUNS = {"iban": _iban_runs, "card": _card_runs}
+#: Kinds with loose patterns, which are looked for only where no kind before them is found.
+LOOSE = ("card", "phone")
 #: Every kind has a digit, an at sign or a quotation mark before it; most texts have none of the values.
 HINT = re.compile(r"\d[\d.() -]{5}|\d\d/\d\d/\d|@\w|= \"")
 
@@ -177,7 +221,17 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
         def change(value: str) -> tuple[str, list[dict]]:
             spans: list[tuple[int, int, str, str]] = []
             for kind, pattern, new in finders:
-                spans += [(m.start(), m.end(), kind, p) for m in pattern.finditer(value) if (p := new(m[0])) is not None]
+                searched = value
+                if kind in LOOSE and spans:
+                    free = list(value)
+                    for start, end, *_ in spans:
+                        free[start:end] = "\n" * (end - start)
+                    searched = "".join(free)
+                for m in pattern.finditer(searched):
+                    first, found = m.start(m.lastindex or 0), m[m.lastindex or 0]
+                    for a, b in RUNS[kind](found, new) if kind in RUNS else [(0, len(found))]:
+                        if (p := new(found[a:b])) is not None:
+                            spans.append((first + a, first + b, kind, p))
             out, marks, at, length = [], [], 0, 0
             for start, end, kind, new in sorted(spans, key=lambda s: (s[0], -s[1])):
                 if start >= at:

@@ -134,6 +134,23 @@ def test_pseudonyms_are_valid_linked_and_leave_the_rest(spark, docs):
     assert sorted(pseudonyms.pseudonymise(docs, b"key").select("doc_id", F.coalesce("text", F.lit("-"))).collect()) == sorted(docs.select("doc_id", F.coalesce("text", F.lit("-"))).collect())
 
 
+def replaced(spark, texts):
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), b"key").orderBy("doc_id").collect()
+    return [(r.text, [m.kind for m in r.replaced]) for r in rows]
+
+
+def test_numbers_beside_a_card_or_account_do_not_hide_it(spark):
+    # Made-up numbers with valid check digits.
+    card, spaced, account = "4539578763621486", "4539 5787 6362 1486", "ES9121000418450200051332"
+    texts = [f"{c}{rest}" for c in (card, spaced) for rest in (" 123", " 12/27", " 1234 99")] + [f"7 {card}", f"{spaced} {card}", f"1980-02-29 {card}"]
+    for text, (new, kinds) in zip(texts, replaced(spark, texts)):
+        assert "card" in kinds and card not in new and spaced not in new, text
+    texts = [f"{account} EUR", f"{account} 2024", "DE89 3704 0044 0532 0130 00 EUR", f"{account} {account}", f"{account}."]
+    for text, (new, kinds) in zip(texts, replaced(spark, texts)):
+        assert kinds == ["iban"] * (2 if text.count(account) == 2 else 1) and account not in new and "3704" not in new, text
+    assert replaced(spark, [f"{account}X"])[0][1] == []
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts(docs):
     rows = shards.shard_documents(docs, shards=4).collect()
     size, slots, groups = Counter(), defaultdict(list), defaultdict(set)
