@@ -190,9 +190,11 @@ def _secret(value: str, key: bytes) -> str:
     return _shaped(value, key, "secret", (hexadecimal,) if hexadecimal else CLASSES)
 
 
+#: The name of a secret, quoted or not, and the sign before its value, which may be in quotes of either kind or in none.
+NAMED = r"""(?i:token|secret|api[_-]?key|password)(?:\\?["'])?[ \t]*[:=][ \t]*"""
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.%+-])[\w%+-]+(?:\.[\w%+-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _mail),
-    "secret": (r"(?i:(?<=token = \")|(?<=secret = \")|(?<=api_key = \")|(?<=password = \"))[^\s\"]{8,}(?=\")", _secret),
+    "secret": (NAMED + r"""(?:\\?"([^"\r\n]{8,}?)\\?"|\\?'([^'\r\n]{8,}?)\\?'|([^\s"'\\][^\s"']{7,}))""", _secret),
     "iban": (r"\b(?=([A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}\w?))", _iban),
     "date": (r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-])", _day),
     "address": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)", _address),
@@ -204,8 +206,8 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 RUNS = {"iban": _iban_runs, "card": _card_runs}
 #: Kinds with loose patterns, which are looked for only where no kind before them is found.
 LOOSE = ("card", "phone")
-#: Every kind has a digit, an at sign or a quotation mark before it; most texts have none of the values.
-HINT = re.compile(r"\d[\d.() -]{5}|\d\d/\d\d/\d|@\w|= \"")
+#: Every kind has digits, an at sign or the name of a secret; most texts have none of the values.
+HINT = re.compile(r"\d[\d.() -]{5}|\d\d/\d\d/\d|@\w|[A-Z]{2}\d\d ?[A-Z0-9]|" + NAMED)
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:

@@ -151,6 +151,14 @@ def test_numbers_beside_a_card_or_account_do_not_hide_it(spark):
     assert replaced(spark, [f"{account}X"])[0][1] == []
 
 
+def test_secrets_are_found_in_all_spellings(spark):
+    value = "Zx81-qLmN4pRt"  # made up
+    forms = ['token="{}"', "password='{}'", '{{"api_key": "{}"}}', "api_key: {}", 'SECRET = "{}"', "password={}", "'token' : '{}'", r'{{\"token\": \"{}\"}}']
+    for form, (new, kinds) in zip(forms, replaced(spark, [f.format(value) for f in forms])):
+        before, after = form.format("|").split("|")
+        assert kinds == ["secret"] and value not in new and new.startswith(before) and new.endswith(after) and len(new) == len(before + value + after), form
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts(docs):
     rows = shards.shard_documents(docs, shards=4).collect()
     size, slots, groups = Counter(), defaultdict(list), defaultdict(set)
