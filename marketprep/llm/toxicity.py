@@ -21,6 +21,7 @@ WINDOW, STRIDE = 32, 16
 UNITS = 8  # of each direction
 WORD_SLOTS, RUN_SLOTS = 1 << 15, 1 << 15
 RUN = 5  # bytes; a mark before the word counts as one
+PIECE = 64  # bytes; longer words, as in scripts without spaces, are read in pieces
 WORD_SIZE, RUN_SIZE = 4, 4
 SAMPLE = 1500  # texts learned from per class
 SAMPLE_CHARS = 50_000  # longer texts are not learned from
@@ -33,6 +34,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def pieces(words: Words) -> Words:
+    """The words, long ones as consecutive pieces that overlap so far that each run of bytes is whole in one."""
+    step = PIECE - RUN + 1
+    count = np.maximum(-(-(words.end - words.start - PIECE) // step), 0) + 1
+    before = np.concatenate([[0], np.cumsum(count)])
+    start = np.repeat(words.start, count) + step * (np.arange(before[-1]) - np.repeat(before[:-1], count))
+    return words._replace(start=start, end=np.minimum(start + PIECE, np.repeat(words.end, count)), first=before[words.first])
+
+
 def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each window and its text; the last window of a text ends with it, texts without words have none."""
     counts = words.counts
@@ -46,10 +56,10 @@ class Inputs:
     """The distinct words of some texts with their slots, and windows as rows of word numbers; number 0 is no word."""
 
     def __init__(self, column: pa.Array):
-        words = split_words(column, LETTERS_AND_DIGITS, lower=True)
+        words = pieces(split_words(column, LETTERS_AND_DIGITS, lower=True))
         hashes, at, number = np.unique(hash_words(words), return_index=True, return_inverse=True)
         self.slots = np.concatenate([[0], 1 + (hashes % np.uint64(WORD_SLOTS - 1)).astype(np.int64)])
-        length = np.minimum(words.end[at] - words.start[at], 64)
+        length = words.end[at] - words.start[at]
         count = np.maximum(length + 2 - RUN, 1)
         self.run_word, self.run_first, self.run_count = np.repeat(np.arange(len(at)), count), np.cumsum(count) - count, count
         place = np.arange(count.sum()) - self.run_first[self.run_word]

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +242,15 @@ def test_languages_and_toxicity_of_held_out_documents(spark, sf001):
     assert np.mean(pairs) > 0.85
 
 
+def test_toxicity_reads_every_character_of_texts_without_spaces():
+    net, draw = toxicity.ToxicityNet(), np.random.default_rng(1)
+    net.p["run"][:] = draw.standard_normal(net.p["run"].shape) / 8
+    text = "".join(chr(0x4E00 + int(k)) for k in draw.integers(0, 5000, 300))  # random characters, made up
+    changed = [text[:k] + "\u3042" + text[k + 1 :] for k in range(len(text))]
+    scores = net.score(pa.array([text, *changed]))
+    assert (scores[1:] != scores[0]).all()
+
+
 def test_models_and_operators_take_odd_and_empty_tables(spark, docs, empty):
     model, net = language.learn_languages(docs.withColumn("lang", F.lit(None).cast("string"))), toxicity.constant(0)
     found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
