@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketprep.llm.store import stored
 
 PIVOTS = 16
 QUERY_ROWS = 4_000  # queries and data rows that are solved together
@@ -79,11 +80,12 @@ class Cells:
 
 def top_partners(data: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS, query_rows: int = QUERY_ROWS,
                  data_rows: int = DATA_ROWS) -> DataFrame:
-    """For each query the ``k`` rows of ``data`` with the highest inner products, its own id left out.
+    """For each row of ``queries`` the ``k`` rows of ``data`` with the highest inner products, its own row left out.
 
     Both tables have ``id`` long and ``vector`` array<long>, neither null; shorter vectors count as filled up with zeros. Returns
     ``query_id``, ``rank`` from 1, ``id`` and ``score``; equal scores rank by id. A query with fewer than ``k``
-    partners gets them all; empty tables give an empty result.
+    partners gets them all; empty tables give an empty result. Rows are told apart even if their ids are equal: of the
+    rows with a query's id and vector one is its own, any others are partners, and each repeated query gets its own ranks.
     """
     spark = data.sparkSession
     empty = spark.createDataFrame([], "query_id long, rank int, id long, score long")
@@ -91,6 +93,7 @@ def top_partners(data: DataFrame, queries: DataFrame, k: int, pivots: int = PIVO
     centres = data.orderBy(F.xxhash64("id", "vector")).limit(pivots).select("vector").collect()
     if not centres:
         return empty
+    queries = stored(queries.select("id", "vector", F.monotonically_increasing_id().alias("query")), "queries")
     width = max(size["width"], queries.agg(F.max(F.size("vector"))).first()[0] or 0)
     cells = Cells(stack(pa.array([r["vector"] for r in centres], pa.list_(pa.int64())), width))
 
@@ -119,7 +122,7 @@ def top_partners(data: DataFrame, queries: DataFrame, k: int, pivots: int = PIVO
 
     order = Window.partitionBy("cell").orderBy(F.desc("least"))
     reached = data.mapInArrow(floors, "cell long, least double").withColumn("n", F.row_number().over(order)).where(F.col("n") == k + 1)
-    for r in reached.collect():  # one more than k, since a query is no partner of its own
+    for r in reached.collect():  # one more than k, since a query's own row is no partner
         cells.floor[r["cell"]] = r["least"]
     data_radius = np.full(len(cells.pivots), 0.0)
     for cell, (far, _) in radii(data).items():
@@ -138,7 +141,8 @@ def top_partners(data: DataFrame, queries: DataFrame, k: int, pivots: int = PIVO
             for batch in batches:
                 rows, ids = stack(batch.column("vector"), width).astype("<i8"), batch.column("id").to_numpy()
                 cell = cells.nearest(rows)[0]
-                salt = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+                number_of = batch.column("query").to_numpy() if is_query else ids
+                salt = (number_of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
                 packed = pa.array([r.tobytes() for r in rows], pa.binary())
                 highest = None if is_query else cells.range(rows)[1]
                 for part in range(parts) if is_query else range(len(blocks)):
@@ -149,30 +153,33 @@ def top_partners(data: DataFrame, queries: DataFrame, k: int, pivots: int = PIVO
                             at = np.flatnonzero((highest[:, part] >= cells.floor[part]) & cells.open[part, cell])
                             number, where = np.full(len(at), first[part] + block), salt[at] % parts
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(number), pa.array(where), pa.array(ids[at]), packed.take(pa.array(at))], names=["block", "part", "id", "packed"])
+                            [pa.array(number), pa.array(where), pa.array(number_of[at]), pa.array(ids[at]), packed.take(pa.array(at))],
+                            names=["block", "part", "query", "id", "packed"])
 
         return run
 
-    schema = "block long, part long, id long, packed binary"
+    schema = "block long, part long, query long, id long, packed binary"
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
+        out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 4]
         if len(left) and len(right):
             ids = right.column("id").to_numpy()
             rows = np.frombuffer(b"".join(right.column("packed").to_pylist()), "<i8").reshape(len(ids), -1)
-            asking = left.column("id").to_numpy()
+            asking, own_id = left.column("query").to_numpy(), left.column("id").to_numpy()
             wanted = np.frombuffer(b"".join(left.column("packed").to_pylist()), "<i8").reshape(len(asking), -1)
             for a in range(0, len(asking), 64):
-                for query, scores in zip(asking[a : a + 64], products(wanted[a : a + 64], rows)):
-                    others = np.flatnonzero(ids != query)
+                for i, scores in enumerate(products(wanted[a : a + 64], rows), a):
+                    same = np.flatnonzero(ids == own_id[i])  # rows of one id are all in one part
+                    own = same[(rows[same] == wanted[i]).all(1)][:1]
+                    others = np.delete(np.arange(len(ids)), own)
                     at = others[best(scores[others], ids[others], k)]
-                    out.append((np.full(len(at), query), ids[at], scores[at]))
-        return pa.table([np.concatenate(x) for x in zip(*out)], names=["query_id", "id", "score"])
+                    out.append((np.full(len(at), asking[i]), np.full(len(at), own_id[i]), ids[at], scores[at]))
+        return pa.table([np.concatenate(x) for x in zip(*out)], names=["query", "query_id", "id", "score"])
 
     asked = queries.mapInArrow(spread(True), schema).groupBy("block", "part")
     offered = data.mapInArrow(spread(False), schema).groupBy("block", "part")
-    found = asked.cogroup(offered).applyInArrow(solve, "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = asked.cogroup(offered).applyInArrow(solve, "query long, query_id long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 

@@ -225,6 +225,21 @@ def test_vector_search_equals_brute_force(spark, rows):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+@pytest.mark.parametrize("rows", [3, 40_000])
+def test_vector_search_tells_rows_of_one_id_apart(spark, rows):
+    draw = np.random.default_rng(6)
+    data = [(i, [int(x) for x in v]) for i, v in enumerate(draw.integers(-99, 99, (60, 4)))]
+    data += [data[0]] * 7 + [data[10], (10, data[11][1]), (20, [90, 90, 90, 90])]
+    expected = []
+    for a, (q, v) in enumerate(data):
+        if q % 10 == 0:
+            best = sorted((-int(np.dot(v, w)), i) for b, (i, w) in enumerate(data) if a != b)[:5]
+            expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    vectors = spark.createDataFrame(data, "id long, vector array<long>")
+    found = neighbours.top_partners(vectors, vectors.where("id % 10 = 0"), 5, query_rows=rows, data_rows=10 * rows)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 def test_license_notices_are_found_in_any_place(spark):
     texts = [f"{'word ' * n}{notice} more of it" for n in range(9) for _, notice in licenses.TEMPLATES]
     found = licenses.find_licenses(spark.createDataFrame([*enumerate(texts), (999, "license under the sea"), (998, None), (997, "")], "doc_id long, text string"))
