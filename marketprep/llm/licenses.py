@@ -2,7 +2,7 @@
 
 Texts become hashed shingles of three words. Overlapping windows of a few shingles are described by MinHash
 values, one to a band. A window that agrees with a template in any band retrieves it, and the template is
-reported if enough of its shingles do occur there. With 24 bands, a window that holds a whole notice of three
+reported if enough of its shingles do occur there, also of those that tell it from each related license. With 24 bands, a window that holds a whole notice of three
 shingles retrieves it with probability 1 - (1 - 3/8)**24, over 99.99 %; longer notices fill more of a window.
 """
 
@@ -18,6 +18,7 @@ WINDOW = 8
 STRIDE = 4
 BANDS = 24
 CONTAINED = 0.8
+RELATED = 0.5  # share of a template's shingles that a related one has too
 
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -25,11 +26,22 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3."),
+    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 ]
 
 
@@ -63,6 +75,15 @@ def windows(hashes: Column, stride: int = STRIDE) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice(hashes, i, WINDOW).alias("own")))
 
 
+def with_differences(notices: DataFrame) -> DataFrame:
+    """``notices`` with ``telling``: for each related template of another license, the shingles that it lacks."""
+    other = notices.select(F.col("license").alias("_license"), F.col("wanted").alias("_wanted"))
+    lacking = F.array_except("wanted", "_wanted")
+    related = (F.col("license") != F.col("_license")) & (F.size(lacking) <= (1 - RELATED) * F.size("wanted")) & (F.size(lacking) > 0)
+    telling = notices.join(F.broadcast(other), related).groupBy("template").agg(F.collect_set(lacking).alias("telling"))
+    return notices.join(telling, "template", "left").withColumn("telling", F.coalesce("telling", F.array().cast("array<array<bigint>>")))
+
+
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """One row per document and license with a notice in it: ``key``, ``license``, ``first_word``, ``contained``.
 
@@ -85,8 +106,9 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
             w["start"].alias("start"), w["own"].alias("own"),
             F.slice("hashes", F.greatest(w["start"] - 2 * WINDOW, F.lit(1)), 6 * WINDOW).alias("around")))).alias("w")))
     retrieved = (found.select("_row", key, "w.start", "w.around", F.explode(minima(F.col("w.own"))).alias("band"))
-                 .join(F.broadcast(bands), "band").join(F.broadcast(notices.drop("hashes")), "template"))
+                 .join(F.broadcast(bands), "band").join(F.broadcast(with_differences(notices.drop("hashes"))), "template"))
     checked = retrieved.withColumn("contained", F.size(F.array_intersect("wanted", "around")) / F.size("wanted"))
     best = F.max(F.struct("contained", (-F.col("start")).alias("at")))
-    return (checked.where(F.col("contained") >= CONTAINED).groupBy("_row", key, "license").agg(best.alias("best"))
+    told = F.forall("telling", lambda t: F.size(F.array_intersect(t, F.col("around"))) >= CONTAINED * F.size(t))
+    return (checked.where((F.col("contained") >= CONTAINED) & told).groupBy("_row", key, "license").agg(best.alias("best"))
             .select(key, "license", (-F.col("best.at") - 1).alias("first_word"), "best.contained"))

@@ -244,7 +244,18 @@ def test_license_notices_are_found_in_any_place(spark):
     texts = [f"{'word ' * n}{notice} more of it" for n in range(9) for _, notice in licenses.TEMPLATES]
     found = licenses.find_licenses(spark.createDataFrame([*enumerate(texts), (999, "license under the sea"), (998, None), (997, "")], "doc_id long, text string"))
     got = {(r.doc_id, r.license) for r in found.collect()}
-    assert {(k, licenses.TEMPLATES[k % len(licenses.TEMPLATES)][0]) for k in range(len(texts))} <= got and max(i for i, _ in got) < 900
+    assert {(k, licenses.TEMPLATES[k % len(licenses.TEMPLATES)][0]) for k in range(len(texts))} == got
+
+
+def test_related_licenses_are_not_taken_for_each_other(spark):
+    cc = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published"
+    cases = [(cc.format("NonCommercial"), {"CC-BY-NC-4.0"}), (cc.format("ShareAlike"), {"CC-BY-SA-4.0"}), (cc.format("Other"), set()),
+             ("It is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+             ("It is licensed under the GNU General Public License, version 1.", set()),
+             ("This program is free software: " + gnu.format("Affero"), {"AGPL"}), ("This program is free software: " + gnu.format("Lesser"), {"LGPL"})]
+    found = licenses.find_licenses(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == k} for k in range(len(cases))] == [names for _, names in cases]
 
 
 def test_languages_and_toxicity_of_held_out_documents(spark, sf001):
