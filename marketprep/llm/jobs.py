@@ -7,7 +7,8 @@ from secrets import token_hex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketprep.llm import contamination, jaccard, language, licenses, neighbours, packing, passages, pseudonyms, shards, toxicity
+from marketprep.llm import (contamination, divergence, fill_in_middle, jaccard, language, licenses, neighbours, packing, passages, pseudonyms, shards, toxicity,
+                            transducer)
 from marketprep.llm.batches import keep_rows
 from marketprep.llm.store import stored
 from marketprep.sources.tables import read_table, table_path
@@ -121,3 +122,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere."""
     kept = passages.remove_repeated_passages(table(spark, root, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words depart from those of the other sources in its language, and which terms it overuses."""
+    return divergence.audit_sources(table(spark, root, "documents", "text", "lang", "source"))
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of all documents rearranged for learning to fill in the middle, and of the texts restored from them."""
+    made = fill_in_middle.fill_in_middle(table(spark, root, "documents", "doc_id", "text"))
+    cut = F.col("cut")
+    return made.select("doc_id", "n", "form", cut[0].alias("prefix_chars"), (cut[1] - cut[0]).alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def tokenised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the tokens of all documents, and of the texts decoded from them."""
+    ranks = transducer.default_ranks()
+    encoded = transducer.encode_texts(table(spark, root, "documents", "doc_id", "text"), ranks)
+    digests = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "token_ids")
+    return transducer.decode_tokens(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
