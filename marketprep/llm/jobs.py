@@ -79,7 +79,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of two of three parts."""
     docs = table(spark, root, "documents", "doc_id", "text")
     labels = table(spark, root, "labels", "doc_id", "toxic").where(bucket(3) != 1)
-    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labels.join(docs, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
     return scored.select("doc_id", (bucket(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

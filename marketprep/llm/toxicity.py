@@ -27,6 +27,7 @@ SAMPLE = 1500  # texts learned from per class
 SAMPLE_CHARS = 50_000  # longer texts are not learned from
 COMMON = 5  # words in fewer of these texts are known by their characters alone
 ROUNDS, STEPS, BATCH = 2, 150, 128
+SCORED = 20_000  # windows scored at a time
 RATE, VECTOR_RATE = 0.01, 0.001
 
 
@@ -161,8 +162,9 @@ class ToxicityNet:
         """The highest window score of each text; 0 without words."""
         x = Inputs(column)
         out = np.zeros(len(column))
-        if len(x.text):
-            np.maximum.at(out, x.text, _sigmoid(self.run(x, x.windows)[0]).astype(float))
+        for at in range(0, len(x.text), SCORED):
+            odds = self.run(x, x.windows[at : at + SCORED])[0]
+            np.maximum.at(out, x.text[at : at + SCORED], _sigmoid(odds).astype(float))
         return out
 
 
@@ -237,19 +239,22 @@ def constant(label: float) -> ToxicityNet:
     return net
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityNet:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityNet:
     """Train on about ``sample`` texts of each class, chosen by a hash of the text; equal texts count once.
 
-    Rows without text or label, and texts over SAMPLE_CHARS characters, are not learned from. If all labels
-    are alike, so are the scores; without labels they are near 0.
+    The sample is drawn from ids and hashes; only then its texts are read. Rows without text or label, and texts over
+    SAMPLE_CHARS characters, are not learned from. If all labels are alike, so are the scores; without labels they are near 0.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        F.col("label").isin(0, 1) & F.length("text").between(1, SAMPLE_CHARS))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text").between(1, SAMPLE_CHARS))
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where(F.col("label").isin(0, 1))
+    usable = known.join(texts.select("key", "hash"), "key")
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if len(counts) < 2:
         return constant(float(1 in counts))
     share = F.when(F.col("label") == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, sample / counts[0]))
-    rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct().orderBy("text", "label").collect()
+    chosen = usable.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).groupBy("hash", "label").agg(F.min("key").alias("key"))
+    rows = texts.join(F.broadcast(chosen), ["key", "hash"]).select("text", "label").distinct().orderBy("text", "label").collect()
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 
