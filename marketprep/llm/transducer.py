@@ -29,8 +29,9 @@ from marketprep.llm.batches import annotate
 from marketprep.llm.tokens import SPLIT
 
 STRETCH = 1 << 20  # characters split at a time
-MOST_STATES = 100_000  # further states are not kept, but made whenever they are needed
-MOST_PIECES = 500_000  # a task forgets the tokens of earlier pieces beyond so many
+MOST_STATES = 60_000  # further states are not kept, but made whenever they are needed
+MOST_PAIRS = 500_000  # of neighbours, likewise forgotten
+MOST_PIECES = 300_000  # a task forgets the tokens of earlier pieces beyond so many
 DECODED = 1 << 16  # tokens decoded at a time
 LETTERS = [bytes([b]) for b in range(256)]
 
@@ -61,6 +62,7 @@ class Transducer:
         self.known_edges: dict[int | None, tuple[list[Edge], list[Edge]]] = {}
         self.start = State((((None,), b""),))
         self.states = {self.start.guesses: self.start}
+        self.pairs: dict[tuple[int | None, int], bool] = {}
 
     def edges(self, token: int | None) -> tuple[list[Edge], list[Edge]]:
         """What stands at the left and the right edge of a token while its bytes are merged, and from and until which rank.
@@ -93,14 +95,12 @@ class Transducer:
         for k in (before, token):
             if k not in self.known_edges:
                 self.known_edges[k] = self.edges(k)
-        left = self.known_edges[token][0]
+        left, get = self.known_edges[token][0], self.ranks.get
         for a, a_from, a_until in self.known_edges[before][1]:
             for b, b_from, b_until in left:
-                rank = self.ranks.get(a + b)
-                if rank is not None:
-                    when = max(rank, a_from, b_from)
-                    if when < a_until and when <= b_until:
-                        return False
+                rank = get(a + b)
+                if rank is not None and a_until > max(rank, a_from, b_from) <= b_until:
+                    return False
         return bool(left)
 
     def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
@@ -111,29 +111,39 @@ class Transducer:
             part += LETTERS[byte]
             if part in self.beginnings:
                 ahead.append((tokens, part))
-            if ended is None:
-                token = self.ranks.get(part)
-                if token is not None and self.stay(tokens[-1], token):
+            if ended is None and part in self.ranks:
+                token = self.ranks[part]
+                pair = tokens[-1], token
+                stays = self.pairs.get(pair)
+                if stays is None:
+                    if len(self.pairs) >= MOST_PAIRS:
+                        self.pairs.clear()
+                    stays = self.pairs[pair] = self.stay(*pair)
+                if stays:
                     ended = (*tokens, token), b""
         ahead.append(ended)
-        shared = 1 if len(ahead[0][0]) == 1 else len(os.path.commonprefix([tokens for tokens, _ in ahead]))
-        certain = ended[0][1:shared]
-        guesses = tuple([(tokens[shared - 1 :], part) for tokens, part in ahead]) if certain else tuple(ahead)
-        after = self.states.get(guesses) or State(guesses)
-        if len(self.states) < MOST_STATES:
-            self.states[guesses] = after
-            state.steps[byte] = after, certain
+        certain = ()
+        if len(ahead[0][0]) > 1:
+            shared = len(os.path.commonprefix([tokens for tokens, _ in ahead]))
+            if shared > 1:
+                certain = ended[0][1:shared]
+                ahead = [(tokens[shared - 1 :], part) for tokens, part in ahead]
+        guesses = tuple(ahead)
+        if len(self.states) >= MOST_STATES:
+            return self.states.get(guesses) or State(guesses), certain
+        after = self.states.setdefault(guesses, State(guesses))
+        state.steps[byte] = after, certain
         return after, certain
 
-    def encode(self, piece: bytes) -> list[int]:
+    def encode(self, piece: bytes) -> tuple[int, ...]:
         """The tokens of one piece. A piece that is a token as a whole is that token."""
         if piece in self.ranks:
-            return [self.ranks[piece]]
+            return (self.ranks[piece],)
         state, out = self.start, []
         for byte in piece:
             state, certain = state.steps.get(byte) or self.step(state, byte)
             out += certain
-        return out + [*state.guesses[-1][0][1:]]
+        return (*out, *state.guesses[-1][0][1:])
 
 
 def split_text(text: str, pattern: regex.Pattern, stretch: int = STRETCH) -> Iterator[list[str]]:
@@ -165,7 +175,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def load_encoder(path: str) -> Callable[[str | None], array]:
     """A function from text to token ids, shared by the tasks of a worker."""
     machine, pattern = Transducer(read_ranks(path)), regex.compile(SPLIT)
-    known: dict[str, list[int]] = {}
+    known: dict[str, tuple[int, ...]] = {}
 
     def encode(text: str | None) -> array:
         ids = array("i")

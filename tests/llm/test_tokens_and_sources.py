@@ -59,7 +59,7 @@ def test_transducer_equals_plain_merges(monkeypatch, states):
         machine = transducer.Transducer(ranks)
         for _ in range(40):
             text = bytes(draw.choice(b"abc") for _ in range(draw.randrange(1, 40)))
-            assert machine.encode(text) == ([ranks[text]] if text in ranks else plain_merges(ranks, text))
+            assert [*machine.encode(text)] == ([ranks[text]] if text in ranks else plain_merges(ranks, text))
 
 
 def test_a_vocabulary_without_all_bytes_is_refused():
