@@ -31,6 +31,12 @@ def absolute_url(href: Column, base: Column) -> Column:
     return F.when(href.startswith("http"), href).otherwise(joined)
 
 
+def site_root_url(href: Column, base: Column) -> Column:
+    """Like ``absolute_url``, but an href with exactly one leading slash starts at the root of the site of ``base``."""
+    origin = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+    return F.when(href.rlike(r"^/(?!/)"), F.concat(origin, href)).otherwise(absolute_url(href, base))
+
+
 # Links in pages often hold characters that a strict URI parser rejects, so host and path are cut out by position.
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"

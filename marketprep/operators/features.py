@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketprep.functions.numeric import RATIO_EPSILON, safe_div
@@ -52,6 +52,18 @@ def bar_returns(bars: DataFrame, key: str = "ticker") -> DataFrame:
     })
 
 
+def filled_bars(bars: DataFrame, key: str = "ticker") -> DataFrame:
+    """``filled_close`` and ``filled_volume``: the value, or the last known one of an earlier bar of the series."""
+    so_far = s.series_window(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return bars.withColumns({f"filled_{c}": F.last(c, ignorenulls=True).over(so_far) for c in ("close", "volume")})
+
+
+def filled_returns(bars: DataFrame, key: str = "ticker") -> DataFrame:
+    """Return and volume change between filled values. Needs ``filled_bars``."""
+    w = s.series_window(key)
+    return bars.withColumns({"daily_return": s.pct_change("filled_close", w), "volume_change": s.pct_change("filled_volume", w)})
+
+
 def bar_ratios(bars: DataFrame) -> DataFrame:
     """Intraday range over close, high over low and close over open (row-local)."""
     return bars.withColumns({

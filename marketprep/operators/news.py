@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketprep.functions.text import (CHART_KEYWORDS, INFRASTRUCTURE_KEYWORDS, article_fingerprint, contains_any,
@@ -32,11 +32,46 @@ def first_per_fingerprint(articles: DataFrame, arrival: Sequence[str] = ARRIVAL)
         *[F.col(f"__r.__v_{c}").alias(c) for c in rest])
 
 
+def mentions_keyword(keywords: Sequence[str] = INFRASTRUCTURE_KEYWORDS,
+                     cols: Sequence[str] = ("headline", "summary", "tags")) -> Column:
+    """Whether the lower-cased, space-joined text contains any keyword as a substring."""
+    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]))
+    return contains_any(text, keywords)
+
+
 def filter_keywords(articles: DataFrame, keywords: Sequence[str] = INFRASTRUCTURE_KEYWORDS,
                     cols: Sequence[str] = ("headline", "summary", "tags")) -> DataFrame:
     """Rows whose lower-cased, space-joined text contains any keyword as a substring."""
-    text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]))
-    return articles.where(contains_any(text, keywords))
+    return articles.where(mentions_keyword(keywords, cols))
+
+
+def daily_mentions(articles: DataFrame, keywords: Sequence[str] = CHART_KEYWORDS) -> DataFrame:
+    """Per observed day, how many articles have each keyword as a whole word in headline or summary.
+
+    Column ``k<i>`` belongs to the keyword at place i.
+    """
+    text = F.lower(F.concat_ws(" ", F.coalesce("headline", F.lit("")), F.coalesce("summary", F.lit(""))))
+    return articles.where(F.col("date").isNotNull()).groupBy("date").agg(*[
+        F.count_if(text.rlike(whole_word_pattern(k))).alias(f"k{i}") for i, k in enumerate(keywords)])
+
+
+def headline_tfidf(articles: DataFrame, key: str = "fingerprint", text: str = "headline") -> DataFrame:
+    """Term weights of each headline: term frequency times smoothed inverse document frequency, of unit length per row.
+
+    Terms are runs of two or more letters, digits or underscores in lower case. A row without terms, or with a NULL
+    headline, gives none. ``key`` is unique. A term's frequency is counted in its own row and its document frequency is
+    combined map-side, so a term in every headline costs no more than others.
+    """
+    rows = articles.select(key, F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}"), F.lit(0)).alias("terms"))
+    total = rows.count()
+    one = F.explode(F.transform(F.array_distinct("terms"), lambda t: F.struct(
+        t.alias("term"), F.size(F.filter("terms", lambda other: other == t)).cast("bigint").alias("tf"))))
+    terms = rows.select(key, one.alias("t")).select(key, "t.*")
+    found = terms.join(terms.groupBy("term").agg(F.count("*").alias("df")), "term")
+    weight = F.col("tf") * (F.log((1 + F.lit(total)) / (1 + F.col("df"))) + 1)
+    found = found.withColumn("weight", weight)
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(key)))
+    return found.select(key, "term", "tf", "df", (F.col("weight") / length).alias("weight"))
 
 
 def daily_counts(articles: DataFrame) -> DataFrame:

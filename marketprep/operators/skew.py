@@ -40,9 +40,11 @@ def _order(key: str, order: Sequence[str]) -> list[Column]:
 
 
 def with_halo(df: DataFrame, key: str, order: Sequence[str], halo: int = HALO_ROWS,
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, ahead: int = 0) -> DataFrame:
     """``df`` range-partitioned on (key, order) with ``__pid``, plus halo copies flagged by ``__halo``.
 
+    The copies are the ``halo`` rows before each partition and the ``ahead`` rows behind it.
+
     Rows are numbered inside each range partition from the partition's sort
     (no extra shuffle). One small summary row per (partition, key) gives each
     partition's first position in its series, from which the driver lists
@@ -81,6 +83,12 @@ def with_halo(df: DataFrame, key: str, order: Sequence[str], halo: int = HALO_RO
                     ranges.append((k, p, first + a - starts[i], first + b - starts[i], q))
                 if starts[i] <= lo:
                     break
+            end = starts[j] + parts[j][2]
+            for i in range(j + 1, len(parts)):
+                p, first, n = parts[i]
+                if starts[i] >= end + ahead:
+                    break
+                ranges.append((k, p, first, first + min(n, end + ahead - starts[i]), q))
     rows = numbered.withColumn("__halo", F.lit(False))
     if not ranges:
         return rows
@@ -97,17 +105,17 @@ def with_halo(df: DataFrame, key: str, order: Sequence[str], halo: int = HALO_RO
 
 def per_series(df: DataFrame, key: str, order: Sequence[str], fn: Callable[[DataFrame, list[str]], DataFrame],
                halo: int = HALO_ROWS, hot_rows: int = HOT_SERIES_ROWS, partitions: int | None = None,
-               carried: Sequence[str] = ()) -> DataFrame:
+               carried: Sequence[str] = (), ahead: int = 0) -> DataFrame:
     """Apply window features ``fn(df, keys)`` per series, splitting hot series across partitions.
 
-    ``fn`` must only look back (at most ``halo`` rows) within ``keys``. With
+    ``fn`` may look back at most ``halo`` rows and forward ``ahead`` rows within ``keys``. With
     no series above ``hot_rows`` it runs once over ``[key]``. Columns in
     ``carried`` keep their last value through rows without one, however many;
     it is handed on from partition to partition.
     """
     if largest_series(df, key) <= hot_rows:
         return fn(df, [key])
-    spread = with_halo(df, key, order, halo, partitions)
+    spread = with_halo(df, key, order, halo, partitions, ahead)
     out = fn(spread, ["__pid", key])
     out = out.where(~F.col("__halo"))
     if carried:

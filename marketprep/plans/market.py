@@ -7,6 +7,8 @@ and return the stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from marketprep.operators import calendar as cal
 from marketprep.operators import features as feat
 from marketprep.operators.encode import level_counts
 from marketprep.operators.series import BAR_ORDER
-from marketprep.operators.skew import per_series
+from marketprep.operators.skew import HOT_SERIES_ROWS, per_series
 from marketprep.plans.common import indicator_bars, landed, stock_bars, table_location
 from marketprep.sources import quotes
 from marketprep.sources.tables import write_table
@@ -62,9 +64,9 @@ def _bar_view(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select("ticker", "date", *cols)
 
 
-def _per_ticker(bars: DataFrame, fn) -> DataFrame:
+def _per_ticker(bars: DataFrame, fn, carried: Sequence[str] = (), hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
     """Window features per ticker, with hot tickers spread over range partitions."""
-    return per_series(bars, "ticker", BAR_ORDER, fn)
+    return per_series(bars, "ticker", BAR_ORDER, fn, hot_rows=hot_rows, carried=carried)
 
 
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -93,9 +95,17 @@ def volume_features(spark: SparkSession, root: str) -> DataFrame:
     return _bar_view(df, ["volume", "volume_ma_7", "volume_ratio"])
 
 
-def ewm_returns(spark: SparkSession, root: str) -> DataFrame:
-    df = _per_ticker(stock_bars(spark, root), lambda d, k: feat.ewm_returns(feat.bar_returns(d, k), k))
-    return _bar_view(df, ["close", *[f"ewm_return_{n}" for n in feat.EWM_SPANS]])
+def ewm_returns(spark: SparkSession, root: str, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    means = [f"ewm_return_{n}" for n in feat.EWM_SPANS]
+    df = _per_ticker(stock_bars(spark, root), lambda d, k: feat.ewm_returns(feat.bar_returns(d, k), k), means, hot_rows)
+    return _bar_view(df, ["close", *means])
+
+
+def filled_returns(spark: SparkSession, root: str, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    """Close and volume change of every bar against the last known value, so that a gap does not blank the next bar."""
+    filled = _per_ticker(stock_bars(spark, root), feat.filled_bars, ["filled_close", "filled_volume"], hot_rows)
+    df = _per_ticker(filled, feat.filled_returns, hot_rows=hot_rows)
+    return _bar_view(df, ["close", "daily_return", "volume_change"])
 
 
 def bar_ratios(spark: SparkSession, root: str) -> DataFrame:

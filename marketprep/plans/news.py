@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketprep.functions.urls import site_root_url
 from marketprep.operators import news as ops
 from marketprep.operators.features import news_features
 from marketprep.plans.common import export_location, landed, table_location
@@ -43,6 +44,12 @@ def extract_listing_links(spark: SparkSession, root: str) -> DataFrame:
     return _articles(feeds.listing_links(p))
 
 
+def site_root_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Article rows of the HTML listing pages, with hrefs of one leading slash resolved against the site's host."""
+    p = payloads_with_sources(spark, root).where(F.col("kind") == feeds.HTML_KIND)
+    return _articles(feeds.listing_links(p, resolve=site_root_url))
+
+
 def all_articles(payloads: DataFrame) -> DataFrame:
     """Union of the article rows of every source kind, each payload parsed once."""
     entries = feeds.valid_articles(feeds.feed_entries(payloads))
@@ -154,3 +161,29 @@ def news_report_tables(spark: SparkSession, root: str) -> DataFrame:
         stored = write_table(builders[name](filtered), table_location(spark, f"report_{name}"))
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def headline_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    """Term weights of every collected headline, from one stored copy of the collected news."""
+    articles = collected(spark, root).select("fingerprint", "headline")
+    return ops.headline_tfidf(write_table(articles, table_location(spark, "tfidf_input")))
+
+
+def source_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered source: payloads, those skipped, articles parsed, collected and relevant.
+
+    All landed payloads are parsed once; the later stages read the stored articles.
+    """
+    payloads = payloads_with_sources(spark, root)
+    parsed = write_table(all_articles(payloads), table_location(spark, "parsed_articles"))
+    kept = ops.first_per_fingerprint(parsed).withColumn("relevant", ops.mentions_keyword().cast("bigint"))
+    stages = {
+        "payloads": landed(spark, root, "payloads").groupBy("source_rank").agg(F.count("*").alias("payloads")),
+        "skipped": feeds.unparsed_payloads(payloads).groupBy("source_rank").agg(F.count("*").alias("skipped")),
+        "parsed": parsed.groupBy("source_rank").agg(F.count("*").alias("parsed")),
+        "collected": kept.groupBy("source_rank").agg(F.count("*").alias("collected"), F.sum("relevant").alias("relevant")),
+    }
+    out = landed(spark, root, "registry").select("source_rank", "name", "kind")
+    for counts in stages.values():
+        out = out.join(counts, "source_rank", "left")
+    return out.fillna(0, ["payloads", "skipped", "parsed", "collected", "relevant"])

@@ -11,6 +11,7 @@ fetches; only the deduplication steps shuffle, and then only article rows.
 from __future__ import annotations
 
 import html as _html
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -167,12 +168,14 @@ def _unescape_all(texts: pd.Series) -> pd.Series:
 
 def listing_links(payloads: DataFrame, host: str = LISTING_HOST, prefixes=LISTING_PREFIXES,
                   skip_words=LISTING_SKIP_WORDS, min_text: int = LISTING_MIN_TEXT,
-                  min_slug: int = LISTING_MIN_SLUG) -> DataFrame:
+                  min_slug: int = LISTING_MIN_SLUG,
+                  resolve: Callable[[Column, Column], Column] = absolute_url) -> DataFrame:
     """One article per accepted anchor of each HTML listing payload.
 
     Anchors inside comments, scripts and styles are ignored. The headline is
     the anchor text with tags removed, entities decoded and white space
-    collapsed. Relative hrefs are joined to the source's listing URL. A link
+    collapsed. ``resolve`` makes an address of an href and the source's
+    listing URL, by default by joining relative hrefs to it. A link
     is accepted when its text is long enough, its host contains ``host``, its
     path starts with one of ``prefixes`` and its last path segment is long
     enough and free of ``skip_words``. Within a payload only the first anchor
@@ -195,7 +198,7 @@ def listing_links(payloads: DataFrame, host: str = LISTING_HOST, prefixes=LISTIN
     items = F.transform(F.arrays_zip(F.col("__h"), F.col("__t")), lambda z, i: F.struct(
         (i + 1).cast("int").alias("entry_pos"),
         clean_text(z["__t"]).alias("headline"),
-        absolute_url(F.trim(z["__h"]), F.col("source_url")).alias("url")))
+        resolve(F.trim(z["__h"]), F.col("source_url")).alias("url")))
     pages = pages.withColumn("__i", items)
 
     def accepted(it: Column) -> Column:
