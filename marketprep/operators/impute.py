@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketprep.functions.numeric import finite
 from marketprep.operators.ordering import global_position, position_rows
@@ -229,8 +231,11 @@ class RegressionImputer:
 # Many sequential regressions from one pass
 # ---------------------------------------------------------------------------
 
-# Above this many distinct null patterns the sequential fits read the data once each.
-MAX_NULL_PATTERNS = 256
+LOCAL_PATTERNS = 2000  # matrices worked on by the driver, some 20 KB each; more of them stay on the executors
+HELD_PATTERNS = 500  # matrices that a task holds at a time
+BRANCH = 100  # matrices added by a task at each level of the tree
+
+Fill = tuple[int, int, np.ndarray]  # place among the nullable columns, row that it replaces, and that row
 
 
 def _pattern(nullable: Sequence[str]) -> Column:
@@ -239,69 +244,119 @@ def _pattern(nullable: Sequence[str]) -> Column:
     return F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in nullable])
 
 
+def _add(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"pat": rows["pat"][:1], "branch": rows["branch"][:1] // BRANCH, "m": [np.sum(np.stack(rows["m"]), axis=0)]})
+
+
+def column_means(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, int], dict[str, float]]:
+    """The number of rows, and per column the missing (or not finite) values and the mean with these as 0."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, missing, total = 0, np.zeros(len(cols), np.int64), np.zeros(len(cols))
+        for b in batches:
+            x = b.to_numpy(dtype="float64")
+            known = np.isfinite(x)
+            rows, missing, total = rows + len(x), missing + (~known).sum(0), total + np.where(known, x, 0.0).sum(0)
+        yield pd.DataFrame({"i": range(len(cols)), "rows": rows, "missing": missing, "total": total})
+
+    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(sums, "i int, rows long, missing long, total double")
+    found = {r["i"]: r for r in parts.groupBy("i").agg(*[F.sum(c).alias(c) for c in ("rows", "missing", "total")]).collect()}
+    rows = found[0]["rows"] if found else 0
+    return rows, {c: found[i]["missing"] if rows else 0 for i, c in enumerate(cols)}, {c: found[i]["total"] / rows if rows else 0.0 for i, c in enumerate(cols)}
+
+
+def packed_moments(design: DataFrame, shift: np.ndarray) -> DataFrame:
+    """One row per null pattern with the packed cross products of an intercept and the shifted design columns.
+
+    Every task sends one packed matrix per pattern it met. Each level of a tree adds at most BRANCH times fewer of them.
+    """
+    k = len(shift) + 1
+    upper = np.triu_indices(k)
+    schema = "pat string, branch int, m array<double>"
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, sums = TaskContext.get().partitionId(), {}
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame({"pat": list(sums), "branch": task // BRANCH, "m": [m[upper] for m in sums.values()]})
+
+        for b in batches:
+            z = np.c_[np.ones(len(b)), b.iloc[:, 1:].to_numpy(dtype="float64") - shift]
+            for pat, at in b.groupby("__pat").indices.items():
+                sums[pat] = sums.get(pat, 0.0) + z[at].T @ z[at]
+                if len(sums) >= HELD_PATTERNS:
+                    yield rows()
+                    sums = {}
+        if sums:
+            yield rows()
+
+    return (design.mapInPandas(partial, schema).groupBy("pat", "branch").applyInPandas(_add, schema)
+            .groupBy("pat").applyInPandas(_add, schema).select("pat", "m"))
+
+
+def filled_moments(patterns: Iterable[tuple[str, np.ndarray]], k: int, fills: Sequence[Fill], target: int, rows: Sequence[int]) -> np.ndarray:
+    """Cross products of some design columns with all earlier fills in place, over the rows that know the target.
+
+    Within a pattern all fills together are one linear map of a row, so the moments ``S`` of the raw data become ``A S A'``.
+    """
+    total, upper = np.zeros((len(rows), len(rows))), np.triu_indices(k)
+    for pat, packed in patterns:
+        if pat[target] == "1":
+            continue
+        s, a = np.zeros((k, k)), np.eye(k)
+        s[upper] = packed
+        s += np.triu(s, 1).T
+        for place, row, values in fills:
+            if pat[place] == "1":
+                a[row] = values @ a
+        total += a[rows] @ s @ a[rows].T
+    return total
+
+
 @dataclass
 class PatternMoments:
-    """Cross-product matrices of the design, one per pattern of NULL columns.
-
-    Each training row belongs to the pattern of which ``nullable`` columns are
-    NULL in it. Within a pattern, every regression fill so far is the same
-    affine map of the row, so the moments of the filled data are
-    ``A S A'`` from the raw moments ``S``: a whole chain of regressions, each
-    using the fills of the ones before, is fitted from one pass over the data.
-    Values are shifted by their overall means first to keep the sums accurate.
+    """Moments of the design per pattern of NULL columns, from which a whole chain of regressions is fitted.
+
+    Every row belongs to the pattern of the ``nullable`` columns that are NULL in it. The data are read once for all
+    models, whatever the number of patterns: few matrices are handled by the driver, many by the tasks that hold them.
+    Values are shifted by their means first to keep the sums accurate.
     """
 
     cols: list[str]
     nullable: list[str]
     shift: np.ndarray
-    grams: dict[str, np.ndarray]
-    maps: dict[str, np.ndarray] = field(default_factory=dict)
+    patterns: DataFrame | list[tuple[str, np.ndarray]]
+    fills: list[Fill] = field(default_factory=list)
 
     @classmethod
-    def compute(cls, train: DataFrame, cols: Sequence[str], nullable: Sequence[str],
-                max_patterns: int = MAX_NULL_PATTERNS) -> PatternMoments | None:
-        """Two passes: pattern sizes and means, then the shifted moments. ``None`` past ``max_patterns``."""
+    def compute(cls, train: DataFrame, cols: Sequence[str], nullable: Sequence[str], means: Mapping[str, float],
+                store: Callable[[DataFrame], DataFrame], local_patterns: int = LOCAL_PATTERNS) -> PatternMoments:
+        """One pass for the moments, which ``store`` keeps for the fits. ``means`` of the columns need not be exact."""
         cols, nullable = list(cols), list(nullable)
-        k = len(cols)
         design = train.select(_pattern(nullable).alias("__pat"), *_design(cols))
-        sizes = (design.groupBy("__pat").agg(F.count(F.lit(1)).alias("n"),
-                                             *[F.sum(f"__x{i}").alias(f"s{i}") for i in range(k)])
-                 .limit(max_patterns + 1).collect())
-        if len(sizes) > max_patterns:
-            return None
-        total = sum(r["n"] for r in sizes)
-        shift = (np.array([[r[f"s{i}"] for i in range(k)] for r in sizes], dtype="float64").sum(axis=0) / total
-                 if total else np.zeros(k))
+        shift = np.array([means[c] for c in cols], dtype="float64")
+        patterns = store(packed_moments(design, shift))
+        rows = patterns.limit(local_patterns + 1).collect()
+        if len(rows) <= local_patterns:
+            patterns = [(r["pat"], np.array(r["m"])) for r in rows]
+        return cls(cols, nullable, shift, patterns)
+
+    def moments(self, target: int, rows: Sequence[int]) -> np.ndarray:
+        k, fills = len(self.cols) + 1, list(self.fills)
+        if isinstance(self.patterns, list):
+            return filled_moments(self.patterns, k, fills, target, rows)
 
         def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            acc: dict[str, np.ndarray] = {}
-            for b in batches:
-                z = np.c_[np.ones(len(b)), b.iloc[:, 1:].to_numpy(dtype="float64") - shift]
-                for pat, idx in b.groupby("__pat").indices.items():
-                    zz = z[idx]
-                    acc[pat] = acc.get(pat, 0.0) + zz.T @ zz
-            iu = np.triu_indices(k + 1)
-            for pat, m in acc.items():
-                yield pd.DataFrame({"pat": pat, "cell": (iu[0] * (k + 1) + iu[1]).astype("int32"), "v": m[iu]})
-
-        cells = (design.mapInPandas(partial, "pat string, cell int, v double")
-                 .groupBy("pat", "cell").agg(F.sum("v").alias("v")).collect())
-        grams: dict[str, np.ndarray] = {}
-        for r in cells:
-            g = grams.setdefault(r["pat"], np.zeros((k + 1, k + 1)))
-            i, j = divmod(r["cell"], k + 1)
-            g[i, j] = g[j, i] = r["v"]
-        return cls(cols, nullable, shift, grams, {p: np.eye(k + 1) for p in grams})
+            sums = [filled_moments(zip(b["pat"], b["m"]), k, fills, target, rows).ravel() for b in batches]
+            yield pd.DataFrame({"m": [np.sum(sums, axis=0)] if sums else []})
+
+        parts = self.patterns.mapInPandas(partial, "m array<double>").collect()
+        return np.sum([r["m"] for r in parts] or [np.zeros(len(rows) ** 2)], axis=0).reshape(len(rows), len(rows))
 
     def fit(self, target: str, predictors: Sequence[str]) -> RegressionImputer:
         """Fit ``target`` on rows where it is known, with every earlier fill in place, then record its fill."""
         t = self.nullable.index(target)
         z = [0, *[self.cols.index(p) + 1 for p in predictors], self.cols.index(target) + 1]
-        g = np.zeros((len(z), len(z)))
-        for pat, s in self.grams.items():
-            if pat[t] == "0":
-                a = self.maps[pat][z]
-                g += a @ s @ a.T
+        g = self.moments(t, z)
         n = g[0, 0]
         model = RegressionImputer(target, list(predictors))
         if n < 0.5:
@@ -309,45 +364,37 @@ class PatternMoments:
         mean_z = g[0, 1:] / n
         centred = g[1:, 1:] - n * np.outer(mean_z, mean_z)
         model.solve(int(round(n)), mean_z + self.shift[np.array(z[1:]) - 1], centred)
-        fill = np.eye(len(self.cols) + 1)
         row = np.zeros(len(self.cols) + 1)
-        beta = np.array(model.coef)
-        pz = np.array(z[1:-1])
+        beta, pz = np.array(model.coef), np.array(z[1:-1])
         row[0] = model.intercept - self.shift[z[-1] - 1] + float(beta @ self.shift[pz - 1])
         row[pz] = beta
-        fill[z[-1]] = row
-        for pat in self.maps:
-            if pat[t] == "1":
-                self.maps[pat] = fill @ self.maps[pat]
+        self.fills.append((t, z[-1], row))
         return model
 
 
 def apply_fills(df: DataFrame, models: Sequence[RegressionImputer]) -> DataFrame:
-    """Apply a chain of regression fills in one vectorised pass per Arrow batch.
+    """Apply a chain of regression fills, each of which sees the fills before it. Filled columns become double.
 
-    Each fill sees the fills before it, as in applying the models one by one.
-    A long chain of wide linear expressions would otherwise produce generated
-    code too large to compile, so the chain runs as NumPy products inside the
-    tasks, with Spark still partitioning the rows. Filled columns become double.
+    Only rows with a missing target go through Python: a long chain of wide linear expressions would give generated
+    code too large to compile, so it runs as NumPy products on Arrow batches. ``df`` is read twice and should be stored.
     """
     if not models:
         return df
     targets = {m.target for m in models}
-    schema = T.StructType([T.StructField(f.name, T.DoubleType() if f.name in targets else f.dataType, True)
-                           for f in df.schema.fields])
+    df = df.withColumns({t: finite(F.col(t).cast("double")) for t in targets})
     specs = [(m.target, list(m.predictors), np.asarray(m.coef, dtype="float64"), float(m.intercept))
              for m in models]
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            used = list(dict.fromkeys(c for target, preds, *_ in specs for c in (target, *preds)))
+            x = b[used].apply(pd.to_numeric, errors="coerce").to_numpy(dtype="float64", copy=True)
+            missing, place = ~np.isfinite(x), {c: i for i, c in enumerate(used)}
+            x[missing] = 0.0
             for target, preds, coef, b0 in specs:
-                y = pd.to_numeric(b[target], errors="coerce").astype("float64").to_numpy(copy=True)
-                miss = ~np.isfinite(y)
-                if miss.any():
-                    x = b.loc[miss, preds].apply(pd.to_numeric, errors="coerce").astype("float64").to_numpy()
-                    x[~np.isfinite(x)] = 0.0
-                    y[miss] = b0 + x @ coef
-                b[target] = y
-            yield b
-
-    return df.mapInPandas(fill, schema)
+                rows = np.flatnonzero(missing[:, place[target]])
+                x[rows, place[target]] = b0 + x[np.ix_(rows, [place[c] for c in preds])] @ coef
+            yield b.assign(**{t: x[:, place[t]] for t in targets})
+
+    gaps = reduce(or_, [F.col(t).isNull() for t in sorted(targets)])
+    return df.where(~gaps).unionByName(df.where(gaps).mapInPandas(fill, df.schema))

@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from marketprep.functions.numeric import finite
 from marketprep.operators import profile as prof
-from marketprep.operators.impute import (MAX_NULL_PATTERNS, MIN_KNOWN_TARGETS, MIN_PREDICTORS, PatternMoments,
-                                         RegressionImputer, apply_fills, interpolate)
+from marketprep.operators.impute import (LOCAL_PATTERNS, MIN_KNOWN_TARGETS, MIN_PREDICTORS, PatternMoments,
+                                         RegressionImputer, apply_fills, column_means, interpolate)
 from marketprep.operators.scale import RobustScaler, StandardScaler
-from marketprep.session import ensure_checkpoint_dir
+from marketprep.sources.tables import StoredSteps
 
 # Columns scaled by median and interquartile range.
 ROBUST_COLUMNS = (
@@ -47,8 +47,8 @@ def _finite_all(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def handle_nulls(train: DataFrame, test: DataFrame, key: str | None, order: Sequence[Column],
-                 exclude: Sequence[str] = ("id",), max_patterns: int = MAX_NULL_PATTERNS,
-                 stored: bool = False) -> tuple[DataFrame, DataFrame, NullReport]:
+                 exclude: Sequence[str] = ("id",), local_patterns: int = LOCAL_PATTERNS,
+                 steps: StoredSteps | None = None) -> tuple[DataFrame, DataFrame, NullReport]:
     """Impute every numeric column with training nulls, in schema order.
 
     NaN and infinities become NULL. Columns more than half NULL in train are
@@ -58,71 +58,48 @@ def handle_nulls(train: DataFrame, test: DataFrame, key: str | None, order: Sequ
     else by interpolation within the split (and the series ``key``). Earlier
     fills feed later models; a column NULL only in test stays NULL there.
 
-    Both sides are stored once up front, unless ``stored`` says they are
-    already scans of stored rows. A run of regressions is fitted from
-    one set of per-null-pattern moments (see ``PatternMoments``) and applied
-    as one projection; only an interpolation, or more null patterns than
-    ``max_patterns``, makes the training side be read again.
+    Given ``steps``, both sides are taken for scans of stored rows, and intermediate tables are kept there; otherwise
+    all are stored in the shared folder. A run of regressions is fitted from one set of moments (see
+    ``PatternMoments``) and applied at once; only an interpolation makes the training side be read again.
     """
-    ensure_checkpoint_dir(train.sparkSession)
+    store = (steps or StoredSteps(train.sparkSession)).store
     cols = prof.numeric_columns(train, exclude=exclude)
     train, test = _finite_all(train, cols), _finite_all(test, cols)
-    profile = {r["column_name"]: r for r in prof.null_profile(train, cols).collect()}
-    report = NullReport()
-    rows = 0
-    for c in cols:
-        r = profile[c]
-        rows = r["rows"]
-        if r["rows"] and r["nulls"] / r["rows"] > prof.MAX_NULL_FRACTION:
-            report.dropped.append(c)
+    rows, nulls, means = column_means(train, cols)
+    report = NullReport([c for c in cols if rows and nulls[c] / rows > prof.MAX_NULL_FRACTION])
     kept = [c for c in cols if c not in report.dropped]
-    known = {c: profile[c]["rows"] - profile[c]["nulls"] for c in kept}
-    targets = [c for c in kept if profile[c]["nulls"] > 0]
+    known = {c: rows - nulls[c] for c in kept}
+    targets = [c for c in kept if nulls[c]]
     train, test = train.drop(*report.dropped), test.drop(*report.dropped)
     if not targets:
         return train, test, report
-    if not stored:
-        train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
+    if steps is None:
+        train, test = store(train), store(test)
     design = [c for c in kept if c not in NOT_PREDICTORS]
     pending: list[RegressionImputer] = []
     moments: PatternMoments | None = None
-    too_many_patterns = False
+
+    def apply_pending() -> tuple[DataFrame, DataFrame]:
+        return (store(apply_fills(train, pending)), store(apply_fills(test, pending))) if pending else (train, test)
+
     for c in targets:
         predictors = [p for p in design if p != c and known[p] > prof.MIN_PREDICTOR_VALUES]
         if len(predictors) >= MIN_PREDICTORS and known[c] >= MIN_KNOWN_TARGETS:
-            if moments is None and not too_many_patterns:
-                moments = PatternMoments.compute(train, design, [d for d in design if known[d] < rows],
-                                                 max_patterns)
-                too_many_patterns = moments is None
-            if moments is not None and c in moments.nullable:
-                model = moments.fit(c, predictors)
-                pending.append(model)
-            else:
-                train, test = _apply(train, test, pending)
-                pending = []
-                model = RegressionImputer(c, predictors).fit(train)
-                train, test = _apply(train, test, [model])
+            if moments is None:
+                moments = PatternMoments.compute(train, design, [d for d in design if known[d] < rows], means, store, local_patterns)
+            pending.append(moments.fit(c, predictors))
             report.regressed.append(c)
             known[c] = rows
         else:
-            train, test = _apply(train, test, pending)
+            train, test = apply_pending()
             pending, moments = [], None
-            train, test = _interpolate(train, [c], key, order), _interpolate(test, [c], key, order)
-            train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
+            train, test = store(_interpolate(train, [c], key, order)), store(_interpolate(test, [c], key, order))
             known[c] = train.where(F.col(c).isNotNull()).count()
             report.interpolated.append(c)
-    train, test = _apply(train, test, pending)
+    train, test = apply_pending()
     return _as_double(train, targets), _as_double(test, targets), report
 
 
-def _apply(train: DataFrame, test: DataFrame, models: Sequence[RegressionImputer]) -> tuple[DataFrame, DataFrame]:
-    """Apply fitted fills in order and store both sides, so the next reads start from stored rows."""
-    if not models:
-        return train, test
-    train, test = apply_fills(train, models), apply_fills(test, models)
-    return train.checkpoint(eager=True), test.checkpoint(eager=True)
-
-
 def _as_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     casts = {c: F.col(c).cast("double") for c in cols
              if c in df.columns and not isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))}

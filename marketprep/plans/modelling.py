@@ -28,8 +28,7 @@ from marketprep.operators.skew import per_series
 from marketprep.plans import news as news_jobs
 from marketprep.plans import ticker_news as ticker_jobs
 from marketprep.plans.common import indicator_bars, stock_bars, table_location
-from marketprep.session import ensure_checkpoint_dir
-from marketprep.sources.tables import with_row_id, write_table
+from marketprep.sources.tables import StoredSteps, with_row_id, write_table
 
 # The stock return table: bar values and per-bar changes.
 RETURN_COLUMNS = ("open", "high", "low", "close", "volume", "daily_return", "log_return", "gap", "volume_change")
@@ -92,7 +91,8 @@ def sparse_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def predictor_columns(spark: SparkSession, root: str) -> DataFrame:
     """Which kept return-table columns have enough training values to act as predictors."""
-    profile = null_profile(spark, root).cache()
+    profile = null_profile(spark, root)
+    profile = spark.createDataFrame(profile.collect(), profile.schema)  # one row per column
     dropped = [r["column_name"] for r in prof.sparse_columns(profile).where("dropped").collect()]
     return prof.predictor_columns(profile, dropped)
 
@@ -219,20 +219,17 @@ def _report(records: list[tuple], extra: dict[str, dict]) -> list[tuple]:
             for t, s, n in records]
 
 
-def _stored_split(table: DataFrame, cutoff: dt.date) -> DataFrame:
-    """The labelled feature table, computed once and checkpointed: every fit and both sides read it."""
-    ensure_checkpoint_dir(table.sparkSession)
-    return _split(table, cutoff).checkpoint(eager=True)
-
-
 def _preprocess_series(spark: SparkSession, name: str, features: DataFrame, cutoff: dt.date
                        ) -> tuple[list[tuple], dict]:
-    """Split a per-series feature table, impute within each series, scale, and store both sides."""
-    table = _stored_split(features, cutoff)
-    train, test = _sides(table)
-    train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), stored=True)
-    train, test, robust, standard = scale_splits(train, test)
-    counts = _write_sides(spark, name, train, test, scaler_state(robust, standard))
+    """Split a per-series feature table, impute within each series, scale, and store both sides.
+
+    The labelled table is computed once and stored for the time of the job: every fit and both sides read it.
+    """
+    with StoredSteps(spark) as steps:
+        train, test = _sides(steps.store(_split(features, cutoff)))
+        train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), steps=steps)
+        train, test, robust, standard = scale_splits(train, test)
+        counts = _write_sides(spark, name, train, test, scaler_state(robust, standard))
     return counts, _summary(nulls, robust, standard)
 
 
@@ -245,13 +242,13 @@ def _interpolate_gaps(df: DataFrame, cols: Sequence[str], order: Sequence[Column
 
 def _preprocess_news(spark: SparkSession, table_name: str, table: DataFrame, feature_cols: Sequence[str],
                      cutoff: dt.date) -> tuple[list[tuple], dict]:
-    table = _stored_split(_as_double(table, feature_cols), cutoff)
-    train, test = _sides(table)
-    order = [F.col("date").asc()]
-    train = _interpolate_gaps(train, feature_cols, order)
-    test = _interpolate_gaps(test, feature_cols, order)
-    train, test, robust, standard = scale_splits(train, test, (), feature_cols)
-    counts = _write_sides(spark, table_name, train, test, scaler_state(robust, standard))
+    with StoredSteps(spark) as steps:
+        train, test = _sides(steps.store(_split(_as_double(table, feature_cols), cutoff)))
+        order = [F.col("date").asc()]
+        train = _interpolate_gaps(train, feature_cols, order)
+        test = _interpolate_gaps(test, feature_cols, order)
+        train, test, robust, standard = scale_splits(train, test, (), feature_cols)
+        counts = _write_sides(spark, table_name, train, test, scaler_state(robust, standard))
     return counts, {"imputed": ",".join(feature_cols), "scaled": _scaled(standard)}
 
 

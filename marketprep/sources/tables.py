@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marketprep.schemas import LANDED
-from marketprep.session import ensure_checkpoint_dir
+from marketprep.session import ensure_checkpoint_dir, work_path
 
 # Dimension tables above this many rows are joined by shuffle, not broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -36,6 +38,32 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+class StoredSteps:
+    """Intermediate tables of a job in the shared folder; each cuts the lineage and is read by column.
+
+    As a context it deletes them at the end, when the results of the job are stored or collected. Otherwise they stay,
+    since lazy results may still read them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.paths.append(work_path(self.spark, "steps", uuid4().hex))
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+
+    def __enter__(self) -> StoredSteps:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path in self.paths:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.paths = []
+
+
 def upsert_table(rows: DataFrame, path: str, key: str) -> None:
     """Store ``rows`` in the table at ``path`` in place of those with their keys, or as a new table.
 

@@ -89,6 +89,18 @@ def test_exact_quantiles_against_numpy(spark):
             assert math.isclose(q[col][p], float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("accuracy, few", [(10_000, 5000), (100, 50)])
+def test_exact_quantiles_are_narrowed_down(spark, accuracy, few):
+    rng = np.random.default_rng(3)
+    a, b = np.r_[rng.standard_cauchy(3000), np.zeros(2000)], np.r_[np.repeat(7.0, 4000), rng.integers(0, 50, 1000)]
+    rows = [(float(x), float(y), None if i else 3.0, None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7)
+    q, n = exact_quantiles(df, ["a", "b", "c", "d"], (0.0, 0.25, 0.5, 1.0), accuracy, few)
+    assert n == {"a": 5000, "b": 5000, "c": 1, "d": 0} and set(q["d"].values()) == {None} and set(q["c"].values()) == {3.0}
+    for name, values in (("a", a), ("b", b)):
+        assert list(q[name].values()) == pytest.approx(np.quantile(values, list(q[name])), rel=1e-12)
+
+
 def test_approx_quantiles_rank_error(spark, sf001):
     df = jobs.approx_feature_quantiles(spark, sf001)
     train = jobs._train(jobs._return_table(spark, sf001)).toPandas()
@@ -214,20 +226,25 @@ def test_scaling_without_training_rows(spark):
         ("a", 0, None, None), ("b", 0, None, None)]
 
 
-def test_pattern_moments_match_sequential_fits(spark, sf001):
+@pytest.mark.parametrize("local_patterns", [0, 2000])
+def test_pattern_moments_match_sequential_fits(spark, sf001, monkeypatch, local_patterns):
+    monkeypatch.setattr("marketprep.operators.impute.HELD_PATTERNS", 3)
     base = jobs._return_table(spark, sf001)
-    train, test = base.where("split = 'train'"), base.where("split = 'test'")
     # Made-up gaps so that several columns need fills that feed each other.
     holes = {"open": "id % 5 = 0", "high": "id % 7 = 1", "volume": "id % 11 = 2", "close": "id % 3 = 0"}
-    train = train.withColumns({c: F.when(F.expr(cond), None).otherwise(F.col(c)) for c, cond in holes.items()})
-    one = handle_nulls(train, test, "ticker", jobs.bar_order())
-    many = handle_nulls(train, test, "ticker", jobs.bar_order(), max_patterns=0)
-    assert one[2].regressed == many[2].regressed and len(one[2].regressed) >= 4
-    cols = ["id", *jobs.RETURN_COLUMNS]
-    a = one[0].unionByName(one[1]).select(*cols).orderBy("id").toPandas()
-    b = many[0].unionByName(many[1]).select(*cols).orderBy("id").toPandas()
-    assert a.shape == b.shape and a.notna().equals(b.notna())
-    assert np.allclose(a.fillna(0).to_numpy(float), b.fillna(0).to_numpy(float), rtol=1e-7, atol=1e-9)
+    base = base.withColumns({c: F.when(F.expr(cond) & (F.col("split") == "train"), None).otherwise(F.col(c)) for c, cond in holes.items()})
+    train, test, report = handle_nulls(base.where("split = 'train'"), base.where("split = 'test'"), "ticker", jobs.bar_order(), local_patterns=local_patterns)
+    assert len(report.regressed) >= 4
+    cols = [*jobs.RETURN_COLUMNS]
+    rows = base.select("id", "split", *[F.col(c).cast("double") for c in cols]).orderBy("id").toPandas()
+    learned = rows["split"] == "train"
+    for c in report.regressed:
+        x = np.c_[np.ones(len(rows)), rows[[p for p in cols if p != c]].fillna(0)]
+        known = rows[c].notna()
+        beta = np.linalg.lstsq(x[learned & known], rows[c][learned & known], rcond=None)[0]
+        rows.loc[~known, c] = (x @ beta)[~known]
+    found = train.unionByName(test).select("id", *cols).orderBy("id").toPandas()
+    assert np.allclose(found[cols].to_numpy(float), rows[cols].to_numpy(float), rtol=1e-6, atol=1e-7)
 
 
 def test_build_dataset_counts(spark, sf0001):
