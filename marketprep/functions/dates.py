@@ -28,8 +28,9 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
 
 
-# Feed date forms: RFC 822 (weekday and seconds optional, years of two or four digits, numeric offset or zone
-# name) and ISO 8601 (time, seconds, fraction and offset optional). Times without a zone are UTC.
+# Feed date forms: RFC 822 (weekday, time and seconds optional, month names short or whole, years of two or four
+# digits, numeric offset or zone name) and ISO 8601 in either case (time, seconds, fraction and offset optional).
+# Times without a zone are UTC.
 _RFC822_PATTERNS = ("d MMM yyyy HH:mm[:ss] Z", "d MMM yyyy HH:mm[:ss] z", "d MMM yy HH:mm[:ss] Z", "d MMM yy HH:mm[:ss] z")
 _ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?) ?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 
@@ -38,9 +39,11 @@ def feed_timestamp(col: Column | str) -> Column:
     """Parse an RSS or Atom date into a timestamp; NULL when no form fits."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
     no_weekday = F.regexp_replace(c, r"^[A-Za-z]{3,9},\s*", "")
-    zoned = F.when(no_weekday.rlike(r":[0-9]{2}$"), F.concat(no_weekday, F.lit(" +0000"))).otherwise(no_weekday)
+    short = F.regexp_replace(no_weekday, r"^([0-9]{1,2} [A-Za-z]{3})[A-Za-z]* ", "$1 ")
+    zoned = (F.when(short.rlike(r":[0-9]{2}$"), F.concat(short, F.lit(" +0000")))
+             .when(~short.contains(":"), F.concat(short, F.lit(" 00:00 +0000"))).otherwise(short))
     tries = [F.try_to_timestamp(zoned, F.lit(p)) for p in _RFC822_PATTERNS]
-    day, time, zone = (F.regexp_extract(c, _ISO, k) for k in (1, 2, 3))
+    day, time, zone = (F.regexp_extract(F.upper(c), _ISO, k) for k in (1, 2, 3))
     offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(
         F.concat(F.substring(zone, 1, 3), F.lit(":"), F.rpad(F.regexp_replace(F.substring(zone, 4, 3), ":", ""), 2, "0")))
     iso = F.concat(day, F.lit("T"), F.rpad(time, 5, "00:00"), F.when(F.length(time) > 5, F.substring(time, 6, 20)).otherwise(":00"), offset).try_cast("timestamp")

@@ -27,7 +27,8 @@ from marketprep.sources.csv_io import export_csv, read_csv
 @pytest.mark.parametrize("text, expected", [
     ("2024-01-05", "2024-01-05 00:00:00"), ("2024-01-05T10:00Z", "2024-01-05 10:00:00"),
     ("Fri, 05 Jan 24 10:00:00 GMT", "2024-01-05 10:00:00"), ("Fri, 05 Jan 2024 10:00:00 -0400", "2024-01-05 14:00:00"),
-    ("2024-02-31", None), ("soon", None)])
+    ("Fri, 05 January 2024 10:00:00 GMT", "2024-01-05 10:00:00"), ("05 Jan 2024", "2024-01-05 00:00:00"), ("Fri, 05 Jan 2024", "2024-01-05 00:00:00"),
+    ("2024-01-05t10:00:00z", "2024-01-05 10:00:00"), ("5 May 2024 10:00", "2024-05-05 10:00:00"), ("2024-02-31", None), ("31 Feb 2024", None), ("soon", None)])
 def test_feed_dates(spark, text, expected):
     row = spark.createDataFrame([(text,)], "x string").select(feed_timestamp("x").cast("string")).first()
     assert row[0] == expected
