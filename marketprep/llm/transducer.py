@@ -226,7 +226,7 @@ def decode_tokens(docs: DataFrame, ranks_path: str, ids: str = "token_ids") -> D
         tokens = {k: token for token, k in read_ranks(ranks_path).items()}
         for batch in batches:
             lists = pc.fill_null(batch.column(ids), [])
-            texts = ("".join(decode_stream((row.values[k : k + DECODED].to_pylist() for k in range(0, len(row.values), DECODED)), tokens)) for row in lists)
+            texts = ("".join(decode_stream((row.values[k : k + DECODED].to_numpy().tolist() for k in range(0, len(row.values), DECODED)), tokens)) for row in lists)
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in place), pa.array(texts, pa.string())], names=schema.names)
 
     return docs.mapInArrow(run, schema)
