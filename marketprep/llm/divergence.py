@@ -4,6 +4,7 @@ A count vectorizer learns the terms of every language and turns each document in
 summed by source. Smoothed term shares, as integers of a billionth, are then compared source by source in blocks of terms,
 so a task holds some thousand terms of one language, whatever the size of the corpus. All sums are of integers.
 
+The words are split once and stored, as counting, learning and transforming read them in turn.
 Null texts, languages and sources count as empty ones. Sources without any term and languages without a frequent one keep
 their rows. Repeated rows count as documents of their own.
 """
@@ -11,6 +12,7 @@ their rows. Repeated rows count as documents of their own.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,12 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketprep.llm.batches import annotate, split_words, word_bytes
 from marketprep.llm.store import stored
 
-NOT_IN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+LETTERS = word_bytes(bytes(b for b in range(128) if not chr(b).isalpha()))
 ANY_VOCABULARY = 2**31 - 1
-SLICE_TERMS = 1_000_000  # terms that one vectorizer may learn; beyond them, several share the terms by hash
+SLICE_TERMS = 1_000_000  # about as many terms one vectorizer learns; beyond them, several share the terms by hash
 BLOCK_TERMS = 4096
 UNIT = 1_000_000_000  # shares are integers of this part
 GROUP = ("lang", "source")
@@ -30,18 +33,26 @@ PAIRS = "lang string, source string, item string, value long"
 
 
 def document_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Language, source and terms of each document; a term starts with its language, so that languages share no term."""
-    lang, source, whole = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source", text))
-    lower = F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_remove(F.split(lower, NOT_IN_TERMS), "")
-    return docs.select(lang.alias("lang"), source.alias("source"), words.alias("words"))
+    """Language, source and words of each document: runs of letters, A to Z in lower case."""
+    lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in GROUP)
 
+    def make() -> Callable[[pa.Array], dict[str, pa.Array]]:
+        def function(column: pa.Array) -> dict[str, pa.Array]:
+            found = split_words(column, LETTERS, lower=True)
+            ends = np.append(0, np.cumsum(found.end - found.start)).astype(np.int32)
+            words = pa.StringArray.from_buffers(len(found.start), pa.py_buffer(ends), pa.py_buffer(found.data[LETTERS[found.data]]))
+            return {"words": pa.ListArray.from_arrays(found.first.astype(np.int32), words)}
 
-def term_slices(docs: DataFrame, slice_terms: int) -> int:
-    """How many vectorizers it takes, by an estimate of all distinct terms that is up to a tenth too high."""
-    terms = docs.select("lang", F.explode("words").alias("word"))
-    distinct = terms.agg(F.approx_count_distinct(F.xxhash64("lang", "word"), 0.03)).first()[0]
-    return max(1, math.ceil(1.1 * distinct / slice_terms))
+        return function
+
+    plain = docs.select(lang.alias("lang"), source.alias("source"), F.col(text).alias("text"))
+    return annotate(plain, "text", "words array<string>", make).drop("text")
+
+
+def frequent_terms(docs: DataFrame, min_docs: int) -> int:
+    """The number of terms in at least ``min_docs`` documents of their language."""
+    terms = docs.select("lang", F.explode(F.array_distinct("words")).alias("word"))
+    return terms.groupBy("lang", "word").count().where(F.col("count") >= min_docs).count()
 
 
 def term_counts(docs: DataFrame, min_docs: int, slice_terms: int = SLICE_TERMS) -> DataFrame:
@@ -49,7 +60,7 @@ def term_counts(docs: DataFrame, min_docs: int, slice_terms: int = SLICE_TERMS)
 
     ``number`` tells terms apart, and terms with near numbers can be worked on together.
     """
-    slices, found = term_slices(docs, slice_terms), []
+    slices, found = max(1, math.ceil(frequent_terms(docs, min_docs) / slice_terms)), []
     for k in range(slices):
         words = F.col("words") if slices == 1 else F.filter("words", lambda w: F.pmod(F.xxhash64(w), F.lit(slices)) == k)
         marked = docs.select(*GROUP, F.transform(words, lambda w: F.concat("lang", F.lit("\0"), w)).alias("terms"))
@@ -140,7 +151,7 @@ def audit_sources(docs: DataFrame, text: str = "text", min_docs: int = 10, top_t
 
     Rows of part ``pair`` have the other source as ``item``, rows of part ``term`` a term. Both are ranked by value, ties by item.
     """
-    terms = document_terms(docs, text)
+    terms = stored(document_terms(docs, text), "terms")
     shares, absent = (stored(x, "shares") for x in with_shares(terms, stored(term_counts(terms, min_docs, slice_terms), "term-counts")))
     order = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
     rank = F.row_number().over(order)

@@ -152,7 +152,7 @@ def plain_audit(rows, least):
     return sorted(out)
 
 
-@pytest.mark.parametrize("slice_terms, block", [(1_000_000, 4096), (40, 5)])
+@pytest.mark.parametrize("slice_terms, block", [(1_000_000, 4096), (9, 5)])
 def test_source_audit_equals_plain_counts(docs, monkeypatch, slice_terms, block):
     monkeypatch.setattr(divergence, "BLOCK_TERMS", block)
     found = divergence.audit_sources(docs, slice_terms=slice_terms)
