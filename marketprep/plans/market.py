@@ -119,9 +119,9 @@ def stock_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicator_features(spark: SparkSession, root: str) -> DataFrame:
-    """Every indicator bar with its ten features; stores them on ``market_indicators`` by id."""
-    df = feat.indicator_features(indicator_bars(spark, root))
-    stored = write_table(df, table_location(spark, "market_indicators"))
+    """Every indicator bar with its ten features, stored on ``market_indicators`` by id: the table is loaded and widened."""
+    table = load_market_indicators(spark, root)
+    stored = write_table(feat.indicator_features(table), table_location(spark, "market_indicators"))
     return stored.select("indicator", "date", "close", *feat.INDICATOR_FEATURES)
 
 

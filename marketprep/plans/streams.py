@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketprep.plans.common import landed, table_location
 from marketprep.schemas import PAYLOADS, RAW_QUOTES, RAW_TICKER_NEWS
+from marketprep.sources.tables import read_stored
 from marketprep.streaming import jobs as st
 
 
@@ -24,7 +25,7 @@ def streaming_news_collection(spark: SparkSession, root: str) -> DataFrame:
     paths = st.StreamPaths.under(spark, "news_articles_stream", root)
     st.collect_news_stream(spark, _stream(spark, root, "payloads", PAYLOADS), landed(spark, root, "registry"), paths,
                            articles=table_location(spark, "news_articles"))
-    return spark.read.parquet(paths.table).select(*st.NEWS_STREAM_COLUMNS)
+    return read_stored(spark, paths.table).select(*st.NEWS_STREAM_COLUMNS)
 
 
 def streaming_ticker_news_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +33,7 @@ def streaming_ticker_news_counts(spark: SparkSession, root: str) -> DataFrame:
     paths = st.StreamPaths.under(spark, "ticker_news_counts_stream", root)
     st.ticker_news_counts_stream(spark, _stream(spark, root, "raw_ticker_news", RAW_TICKER_NEWS),
                                  landed(spark, root, "companies"), paths)
-    return spark.read.parquet(paths.table).select("date", "ticker", "headlines", "daily_article_count")
+    return read_stored(spark, paths.table).select("date", "ticker", "headlines", "daily_article_count")
 
 
 def incremental_stock_returns(spark: SparkSession, root: str) -> DataFrame:

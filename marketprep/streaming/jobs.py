@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,8 @@ from marketprep.operators.series import BAR_ORDER
 from marketprep.operators.skew import per_series
 from marketprep.session import work_path
 from marketprep.sources import feeds, quotes
-from marketprep.sources.tables import upsert_table, write_table
+from marketprep.sources.tables import (
+    BUCKET, bounded_broadcast, bucket_of, in_buckets, read_stored, replace_buckets, upsert_table, write_table)
 from marketprep.sources.ticker_news import curate_ticker_news
 
 
@@ -71,6 +72,19 @@ NEWS_STREAM_COLUMNS = ("fingerprint", "date", "headline", "summary", "url", "sou
                        "source_rank", "payload_seq", "entry_pos")
 
 
+def link_end() -> Column:
+    """Equal for all articles of one URL and for all of one fingerprint, which is hashed from a text ending in ``|`` and the URL."""
+    return F.substring_index("url", "|", -1)
+
+
+def _first_articles(candidates: DataFrame) -> DataFrame:
+    """The first row per URL of a search source, then the first per fingerprint."""
+    listed = F.col("kind") == F.lit(feeds.HTML_KIND)
+    entries = feeds.first_per_search_url(candidates.where(~listed).select(*feeds.ARTICLE_COLUMNS, "kind")).drop("kind")
+    rows = entries.unionByName(candidates.where(listed).select(*feeds.ARTICLE_COLUMNS))
+    return news_ops.first_per_fingerprint(rows).select(*NEWS_STREAM_COLUMNS)
+
+
 def collect_news_stream(spark: SparkSession, payloads: DataFrame, registry: DataFrame, paths: StreamPaths,
                         available_now: bool = True, articles: str | None = None) -> None:
     """Parse landing payloads per micro-batch and keep the collected-news table current.
@@ -79,7 +93,9 @@ def collect_news_stream(spark: SparkSession, payloads: DataFrame, registry: Data
     the candidate articles. The keyed choices (first row per search-source
     URL, then first per fingerprint in arrival order) are then taken over the
     logged candidates, so a row that arrives late but is earlier in arrival
-    order still wins. The result table is replaced after each batch.
+    order still wins. Log and result share their buckets, which keep all rows
+    that compete in either choice together. A batch reads and replaces only
+    the buckets of its own articles.
 
     ``articles`` names a table shared with other collections; each batch upserts its articles there by fingerprint.
     """
@@ -87,16 +103,23 @@ def collect_news_stream(spark: SparkSession, payloads: DataFrame, registry: Data
         p = feeds.with_registry(df, registry)
         entries = feeds.valid_articles(feeds.feed_entries(p)).select(*feeds.ARTICLE_COLUMNS, "kind")
         links = feeds.listing_links(p).select(*feeds.ARTICLE_COLUMNS).withColumn("kind", F.lit(feeds.HTML_KIND))
-        _log_batch(entries.unionByName(links), paths.log, batch_id)
-        logged = spark.read.parquet(paths.log).drop("batch_id")
-        listed = F.col("kind") == F.lit(feeds.HTML_KIND)
-        entries_all = feeds.first_per_search_url(logged.where(~listed))
-        candidates = entries_all.select(*feeds.ARTICLE_COLUMNS).unionByName(
-            logged.where(listed).select(*feeds.ARTICLE_COLUMNS))
-        table = news_ops.first_per_fingerprint(candidates.select(*feeds.ARTICLE_COLUMNS))
-        stored = write_table(table.select(*NEWS_STREAM_COLUMNS), paths.table)
+        candidates = entries.unionByName(links)
+        arrived = f"{paths.log}/batch_id={batch_id}"
+        candidates.withColumn(BUCKET, bucket_of(link_end())).write.mode("overwrite").partitionBy(BUCKET).parquet(arrived)
+        new = spark.read.schema(candidates.withColumn(BUCKET, F.lit(0)).schema).parquet(arrived)
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            if not in_buckets(spark, paths.table):
+                write_table(_first_articles(new), paths.table)
+            return
+        logged = spark.read.parquet(paths.log)
+        if in_buckets(spark, paths.table):
+            replace_buckets(_first_articles(logged.where(F.col(BUCKET).isin(touched))), paths.table, link_end(), touched)
+        else:
+            replace_buckets(_first_articles(logged), paths.table, link_end())
         if articles:
-            upsert_table(stored, articles, "fingerprint")
+            changed = read_stored(spark, paths.table).join(new.select("url").distinct(), "url", "left_semi")
+            upsert_table(changed.select(*NEWS_STREAM_COLUMNS), articles, "fingerprint")
 
     query = payloads.writeStream.foreachBatch(batch).option("checkpointLocation", paths.checkpoint)
     _run(query, available_now)
@@ -120,7 +143,7 @@ def ticker_news_counts_stream(spark: SparkSession, raw: DataFrame, companies: Da
     def batch(df: DataFrame, batch_id: int) -> None:
         day = Window.partitionBy("date")
         out = df.withColumn("daily_article_count", F.sum("headlines").over(day).cast("bigint"))
-        out.select("date", "ticker", "headlines", "daily_article_count").write.mode("overwrite").parquet(paths.table)
+        write_table(out.select("date", "ticker", "headlines", "daily_article_count"), paths.table)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(batch)
              .option("checkpointLocation", paths.checkpoint))
@@ -151,7 +174,7 @@ def stock_returns_stream(spark: SparkSession, raw: DataFrame, symbols: DataFrame
         _log_batch(bars, paths.log, batch_id)
         touched = bars.select("ticker").distinct()
         logged = spark.read.parquet(paths.log).drop("batch_id")
-        series = logged.join(F.broadcast(touched), "ticker", "left_semi")
+        series = logged.join(bounded_broadcast(touched), "ticker", "left_semi")
         out = per_series(series, "ticker", BAR_ORDER, lambda d, k: feat.return_volatility(
             feat.close_moving_averages(feat.bar_returns(d, k), k), k))
         (out.select(*RETURN_STREAM_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

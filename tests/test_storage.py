@@ -9,9 +9,11 @@ import tempfile
 import pytest
 
 from marketprep.operators.merge import insert_missing, require_unique_key
-from marketprep.plans import storage
+from marketprep.plans import market, storage
+from marketprep.plans.common import table_location
 from marketprep.plans.reference_sql import reference_sql
 from marketprep.sources.csv_io import BOM, export_csv
+from marketprep.sources.tables import read_stored
 from tests.conftest import assert_rows_close, duck, spark_rows
 
 
@@ -104,3 +106,12 @@ def test_rebuild_encodings(spark, sf001):
     row = out.where("date = DATE'2020-07-03'").select("is_holiday", "day_name_friday").first()
     if row is not None:
         assert row["is_holiday"] == 1 and row["day_name_friday"] == 1
+
+
+def test_results_outlive_the_replacement_of_their_table(spark, sf001):
+    bars = market.load_market_indicators(spark, sf001)
+    widened = market.indicator_features(spark, sf001)
+    stored = read_stored(spark, table_location(spark, "market_indicators"))
+    assert bars.count() == widened.count() == stored.count()
+    assert {"id", "open", "indicator_ewm_12"} <= set(stored.columns)
+    assert stored.select("id").exceptAll(bars.select("id")).count() == 0

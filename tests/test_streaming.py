@@ -11,6 +11,7 @@ from marketprep.operators import features as feat
 from marketprep.plans import market, news, ticker_news
 from marketprep.plans.common import landed
 from marketprep.schemas import PAYLOADS, RAW_QUOTES, RAW_TICKER_NEWS
+from marketprep.sources.tables import BUCKETS, read_stored, upsert_table, write_table
 from marketprep.streaming import jobs as st
 
 
@@ -50,7 +51,7 @@ def _run_in_two_sessions_of_landing(spark, df, schema, pieces, start_job):
     # A second run resumes from the checkpoint and sees only the files landed since.
     start_job(st.landed_stream(spark, folder, schema, files_per_batch=1), paths)
     start_job(st.landed_stream(spark, folder, schema, files_per_batch=1), paths)
-    return spark.read.parquet(paths.table)
+    return paths
 
 
 def _same_rows(a, b) -> None:
@@ -61,8 +62,8 @@ def _same_rows(a, b) -> None:
 def test_news_stream_equals_batch(spark, sf001):
     payloads = landed(spark, sf001, "payloads")
     registry = landed(spark, sf001, "registry")
-    got = _run_in_two_sessions_of_landing(
-        spark, payloads, PAYLOADS, 4, lambda s, p: st.collect_news_stream(spark, s, registry, p))
+    got = read_stored(spark, _run_in_two_sessions_of_landing(
+        spark, payloads, PAYLOADS, 4, lambda s, p: st.collect_news_stream(spark, s, registry, p)).table)
     expected = news.collected(spark, sf001).select(*st.NEWS_STREAM_COLUMNS)
     _same_rows(got.select(*st.NEWS_STREAM_COLUMNS), expected)
 
@@ -74,11 +75,12 @@ def test_news_stream_upserts_into_the_article_table(spark, sf001):
     # Made up for the test: an outdated version of an article, and one that the stream never sees.
     one = expected.limit(1)
     held = one.withColumn("summary", F.lit("outdated")).unionByName(one.withColumn("fingerprint", F.lit("elsewhere")))
-    held.withColumn("headline_len", F.lit(1)).write.parquet(articles)
+    before = write_table(held.withColumn("headline_len", F.lit(1)), articles)
     _run_in_two_sessions_of_landing(
         spark, landed(spark, sf001, "payloads"), PAYLOADS, 2,
         lambda s, p: st.collect_news_stream(spark, s, registry, p, articles=articles))
-    got = spark.read.parquet(articles)
+    assert before.count() == 2 and before.where("summary = 'outdated'").count() == 1
+    got = read_stored(spark, articles)
     assert got.where("fingerprint = 'elsewhere' and headline_len = 1").count() == 1
     _same_rows(got.where("fingerprint <> 'elsewhere'").select(*st.NEWS_STREAM_COLUMNS), expected)
 
@@ -86,8 +88,8 @@ def test_news_stream_upserts_into_the_article_table(spark, sf001):
 def test_stock_return_stream_equals_batch(spark, odd):
     raw = landed(spark, odd, "raw_quotes")
     symbols = landed(spark, odd, "symbols")
-    got = _run_in_two_sessions_of_landing(
-        spark, raw, RAW_QUOTES, 4, lambda s, p: st.stock_returns_stream(spark, s, symbols, p))
+    got = spark.read.parquet(_run_in_two_sessions_of_landing(
+        spark, raw, RAW_QUOTES, 4, lambda s, p: st.stock_returns_stream(spark, s, symbols, p)).table)
     bars = market.stock_bars(spark, odd)
     expected = feat.return_volatility(feat.close_moving_averages(feat.bar_returns(bars)))
     _same_rows(got.select(*st.RETURN_STREAM_COLUMNS), expected.select(*st.RETURN_STREAM_COLUMNS))
@@ -96,10 +98,32 @@ def test_stock_return_stream_equals_batch(spark, odd):
 def test_ticker_count_stream_equals_batch(spark, sf001):
     raw = landed(spark, sf001, "raw_ticker_news")
     companies = landed(spark, sf001, "companies")
-    got = _run_in_two_sessions_of_landing(
-        spark, raw, RAW_TICKER_NEWS, 3, lambda s, p: st.ticker_news_counts_stream(spark, s, companies, p))
+    got = read_stored(spark, _run_in_two_sessions_of_landing(
+        spark, raw, RAW_TICKER_NEWS, 3, lambda s, p: st.ticker_news_counts_stream(spark, s, companies, p)).table)
     curated = ticker_news.curated(spark, sf001)
     per_day = curated.groupBy("date").agg(F.count(F.lit(1)).alias("daily_article_count"))
     expected = (curated.groupBy("date", "ticker").agg(F.count(F.lit(1)).alias("headlines"))
                 .join(per_day, "date").select("date", "ticker", "headlines", "daily_article_count"))
     _same_rows(got.select("date", "ticker", "headlines", "daily_article_count"), expected)
+
+
+def test_upserts_write_only_the_buckets_of_their_keys(spark):
+    path = tempfile.mkdtemp(prefix="upserts-") + "/table"
+    write_table(spark.range(2000).selectExpr("cast(id as string) k", "0 n"), path)
+    upsert_table(spark.createDataFrame([("5", 1)], "k string, n int"), path, "k")
+    first = read_stored(spark, path)
+    upsert_table(spark.createDataFrame([("7", 2), ("new", 2)], "k string, n int"), path, "k")
+    versions = sorted(os.listdir(path))
+    written = [sum(f.startswith("stored_bucket=") for f in os.listdir(f"{path}/{v}")) for v in versions]
+    assert written[:2] == [0, BUCKETS] and 1 <= written[2] <= 2
+    assert {tuple(r) for r in read_stored(spark, path).where("n > 0").collect()} == {("5", 1), ("7", 2), ("new", 2)}
+    assert read_stored(spark, path).count() == 2001
+    assert first.count() == 2000 and first.where("n > 0").count() == 1
+
+
+def test_unfinished_versions_are_not_read(spark):
+    path = tempfile.mkdtemp(prefix="unfinished-") + "/table"
+    write_table(spark.range(3), path)
+    later = write_table(spark.range(5), path).inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    os.rename(later + "/_SUCCESS", later + "/_started")
+    assert read_stored(spark, path).count() == 3
