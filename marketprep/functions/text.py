@@ -33,10 +33,22 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_WHITESPACE, "")
 
 
+def collapse_ws(col: Column) -> Column:
+    """White space runs become one space; trimmed."""
+    return strip_ws(F.regexp_replace(col, WHITESPACE_RUN, " "))
+
+
 def clean_text(col: Column) -> Column:
     """NULL becomes ''; ``<...>`` runs are deleted; white space runs become one space; trimmed."""
     no_tags = F.regexp_replace(F.coalesce(col, F.lit("")), r"<[^>]+>", "")
-    return strip_ws(F.regexp_replace(no_tags, WHITESPACE_RUN, " "))
+    return collapse_ws(no_tags)
+
+
+# Runs of letters, digits and underscores; terms are those of two or more.
+WORDS = r"[\p{L}\p{N}_]+"
+TERMS = r"[\p{L}\p{N}_]{2,}"
+NO_WORD_BEFORE = r"(?<![\p{L}\p{N}_])"
+NO_WORD_AFTER = r"(?![\p{L}\p{N}_])"
 
 
 def article_fingerprint(headline: Column, url: Column) -> Column:
@@ -57,4 +69,4 @@ def contains_any(text: Column, keywords: Iterable[str]) -> Column:
 
 def whole_word_pattern(keyword: str) -> str:
     """Regex matching ``keyword`` not preceded or followed by a letter, digit or underscore."""
-    return r"(?<![\p{L}\p{N}_])" + re.escape(keyword) + r"(?![\p{L}\p{N}_])"
+    return NO_WORD_BEFORE + re.escape(keyword) + NO_WORD_AFTER

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketprep.functions.text import (CHART_KEYWORDS, INFRASTRUCTURE_KEYWORDS, article_fingerprint, contains_any,
+from marketprep.functions.text import (CHART_KEYWORDS, INFRASTRUCTURE_KEYWORDS, TERMS, article_fingerprint, contains_any,
                                        headline_len, whole_word_pattern)
 
 ARRIVAL = ("source_rank", "payload_seq", "entry_pos")
@@ -62,7 +62,7 @@ def headline_tfidf(articles: DataFrame, key: str = "fingerprint", text: str = "h
     headline, gives none. ``key`` is unique. A term's frequency is counted in its own row and its document frequency is
     combined map-side, so a term in every headline costs no more than others.
     """
-    rows = articles.select(key, F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}"), F.lit(0)).alias("terms"))
+    rows = articles.select(key, F.regexp_extract_all(F.lower(text), F.lit(TERMS), F.lit(0)).alias("terms"))
     total = rows.count()
     one = F.explode(F.transform(F.array_distinct("terms"), lambda t: F.struct(
         t.alias("term"), F.size(F.filter("terms", lambda other: other == t)).cast("bigint").alias("tf"))))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketprep.operators import features as feat
 from marketprep.operators import profile as prof
 from marketprep.operators import split as sp
+from marketprep.operators.drift import distribution_distance
 from marketprep.operators.impute import RegressionImputer, interpolate, interpolate_in_order
 from marketprep.operators.preprocess import handle_nulls as impute_splits
 from marketprep.operators.preprocess import scale_splits
@@ -111,6 +112,14 @@ def interpolate_fill(spark: SparkSession, root: str) -> DataFrame:
     return filled.select("ticker", "date", "split", "volume_filled")
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each number column of the stock table moves between the training and the test period."""
+    columns = [*PRICE_COLUMNS, *feat.STOCK_SERIES_FEATURES]
+    cutoff, _ = _stock_cutoff(spark, root)
+    table = _split(feat.stock_features(stock_bars(spark, root)), cutoff).select("split", *columns)
+    return distribution_distance(table, columns, "split", ("train", "test"))
+
+
 def _sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
 
