@@ -62,22 +62,31 @@ def pack_items(sizes: list[int], capacity: int) -> list[int]:
 
 
 def fill_shards(sizes: list[int], shards: int) -> list[int]:
-    """Pack with the least capacity, to one part in 10,000, for which the bins suffice."""
-    low = max([-(-sum(sizes) // shards), *sizes])
+    """A shard for each item, none divided, with the least capacity (to one part in 10,000) for which the shards suffice.
+
+    An item larger than an even share of what is left has a shard of its own, and the others are packed into the rest.
+    """
+    order, left, alone = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)), sum(sizes), 0
+    while alone < min(shards - 1, len(sizes)) and sizes[order[alone]] * (shards - alone) > left:
+        left -= sizes[order[alone]]
+        alone += 1
+    rest = [sizes[i] for i in order[alone:]]
+    low = max([-(-left // (shards - alone)), *rest[:1]])
     high = 2 * low
     while high - low > low // 10_000:
         middle = (low + high) // 2
-        if max(pack_items(sizes, middle), default=0) < shards:
+        if max(pack_items(rest, middle), default=0) < shards - alone:
             high = middle
         else:
             low = middle + 1
-    return pack_items(sizes, high)
+    numbers = [*range(alone), *(alone + b for b in pack_items(rest, high))]
+    return [number for _, number in sorted(zip(order, numbers))]
 
 
 def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``size`` (bytes of the text plus 8), ``shard`` and ``slot``, its place there from 0.
 
-    A group of equal texts lies in one shard. Only a group larger than a whole shard is divided, by key.
+    A group of equal texts always lies in one shard, alone there if it is larger than an even share.
     Null texts have no bytes and are a group. Columns with the names of outputs are replaced. An empty
     table stays empty.
     """
@@ -87,12 +96,9 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     total = sized.agg(F.sum("size")).first()[0] or 0
     parcel = max(total // (shards * GRAIN), 1)
     groups = sized.groupBy("_group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") >= parcel)
-    # There are at most shards * GRAIN such groups. Those over a shard's share are cut into parts of a parcel.
-    large = groups.select("_group", F.when(F.col("bytes") * shards > total, F.ceil(F.col("bytes") / parcel)).otherwise(1).alias("_parts"))
-    large = spark.createDataFrame(large.collect(), "_group long, _parts long")
-    items = sized.join(F.broadcast(large), "_group", "left").withColumn("_item", F.when(
-        F.col("_parts").isNull(), F.concat(F.lit("p"), F.pmod("_group", F.lit(shards * GRAIN)).cast("string"))
-    ).otherwise(F.concat_ws("/", "_group", F.pmod("_salt", "_parts").cast("string"))))
+    large = spark.createDataFrame(groups.select("_group").collect(), "_group long")  # at most shards * GRAIN
+    items = sized.join(F.broadcast(large.withColumn("_item", F.col("_group").cast("string"))), "_group", "left").withColumn(
+        "_item", F.coalesce("_item", F.concat(F.lit("p"), F.pmod("_group", F.lit(shards * GRAIN)).cast("string"))))
     sizes = items.groupBy("_item").agg(F.sum("size").alias("bytes")).orderBy("_item").collect()
     bins = fill_shards([r["bytes"] for r in sizes], shards)
     placed = spark.createDataFrame([(r["_item"], b) for r, b in zip(sizes, bins)], "_item string, shard int")

@@ -160,6 +160,15 @@ def test_secrets_are_found_in_all_spellings(spark):
         assert kinds == ["secret"] and value not in new and new.startswith(before) and new.endswith(after) and len(new) == len(before + value + after), form
 
 
+def test_a_text_larger_than_a_share_keeps_one_shard(spark):
+    rows = [(k, "the same words again" if k % 3 == 0 else f"text {k:015d}") for k in range(3000)]
+    found = shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=8).collect()
+    same = {r.shard for r in found if r.doc_id % 3 == 0}
+    others = Counter(r.shard for r in found if r.doc_id % 3)
+    assert len(same) == 1 and not same & set(others)
+    assert len(others) == 7 and max(others.values()) - min(others.values()) <= 3
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts(docs):
     rows = shards.shard_documents(docs, shards=4).collect()
     size, slots, groups = Counter(), defaultdict(list), defaultdict(set)
