@@ -49,10 +49,14 @@ def document_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     return annotate(plain, "text", "words array<string>", make).drop("text")
 
 
-def frequent_terms(docs: DataFrame, min_docs: int) -> int:
-    """The number of terms in at least ``min_docs`` documents of their language."""
-    terms = docs.select("lang", F.explode(F.array_distinct("words")).alias("word"))
-    return terms.groupBy("lang", "word").count().where(F.col("count") >= min_docs).count()
+def most_terms(docs: DataFrame, min_docs: int) -> int:
+    """About the greatest possible number of terms in at least ``min_docs`` documents of their language.
+
+    There are no more than distinct words, nor than words divided by ``min_docs``. Both are summed without a shuffle of words.
+    """
+    words = docs.select("lang", F.explode("words").alias("word"))
+    distinct, total = words.agg(F.approx_count_distinct(F.xxhash64("lang", "word")), F.count("*")).first()
+    return min(distinct, total // min_docs)
 
 
 def term_counts(docs: DataFrame, min_docs: int, slice_terms: int = SLICE_TERMS) -> DataFrame:
@@ -60,7 +64,7 @@ def term_counts(docs: DataFrame, min_docs: int, slice_terms: int = SLICE_TERMS)
 
     ``number`` tells terms apart, and terms with near numbers can be worked on together.
     """
-    slices, found = max(1, math.ceil(frequent_terms(docs, min_docs) / slice_terms)), []
+    slices, found = max(1, math.ceil(most_terms(docs, min_docs) / slice_terms)), []
     for k in range(slices):
         words = F.col("words") if slices == 1 else F.filter("words", lambda w: F.pmod(F.xxhash64(w), F.lit(slices)) == k)
         marked = docs.select(*GROUP, F.transform(words, lambda w: F.concat("lang", F.lit("\0"), w)).alias("terms"))
