@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from marketprep.operators import events
+from marketprep.operators.correlate import leading_series
 from marketprep.operators.mentions import company_mentions
 from marketprep.operators.split import cutoff_date
 from marketprep.plans import market, modelling, news, panel, ticker_news
@@ -114,6 +116,16 @@ def test_leading_indicators(spark, request, folder):
     assert_rows_close(spark_rows(panel.leading_indicators(spark, root)), expected)
 
 
+def test_leading_series_without_moves(spark):
+    # Made-up series: FLAT never moves, and neither does the stock STILL.
+    days = [date(2020, 1, 1) + timedelta(k) for k in range(8)]
+    levels = [(leader, d, close) for k, d in enumerate(days) for leader, close in (("FLAT", 5.0), ("WAVE", 10.0 + k % 3))]
+    returns = [(ticker, d, y) for k, d in enumerate(days) for ticker, y in (("STILL", 0.0), ("MOVES", k % 4 / 100))]
+    found = leading_series(spark.createDataFrame(returns, "ticker string, date date, daily_return double"),
+                           spark.createDataFrame(levels, "leader string, date date, close double"), min_pairs=2)
+    assert [r[:4] for r in found.collect()] == [("MOVES", 1, "WAVE", 6)]
+
+
 def mentions(articles, companies):
     for a in articles:
         for c in companies:
