@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketprep.functions.numeric import finite
 from marketprep.operators.ordering import global_position, position_rows
-from marketprep.operators.skew import HOT_SERIES_ROWS, largest_series
+from marketprep.operators.skew import HOT_SERIES_ROWS, series_sizes, spread_series
 
 MIN_PREDICTORS = 2
 MIN_KNOWN_TARGETS = 50
@@ -114,7 +114,7 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
         prev = same_key(F.when(inner_prev.isNotNull(), inner_prev).otherwise(carry(before)))
         nxt = same_key(F.when(inner_next.isNotNull(), inner_next).otherwise(carry(after)))
         new[c + suffix] = _fill(F.col(c), F.col("__pos"), prev, nxt)
-    return rows.withColumns(new).drop("__pid", "__idx", "__pos")
+    return spread_series(rows, ["__pid"], p.total).withColumns(new).drop("__pid", "__idx", "__pos")
 
 
 def interpolate(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[Column],
@@ -122,9 +122,10 @@ def interpolate(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order:
     """Linear interpolation within key groups: windows per group, or a range-partitioned pass past ``hot_rows``."""
     if not keys:
         return interpolate_in_order(df, cols, order, suffix)
-    if largest_series(df, keys) > hot_rows:
+    largest, rows = series_sizes(df, keys)
+    if largest > hot_rows:
         return interpolate_in_order(df, cols, order, suffix, keys=keys)
-    return interpolate_by_key(df, cols, keys, order, suffix)
+    return interpolate_by_key(spread_series(df, keys, rows), cols, keys, order, suffix)
 
 
 # ---------------------------------------------------------------------------

@@ -7,9 +7,13 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketprep.operators import features as feat
 from marketprep.operators import series as s
+from marketprep.operators import skew
+from marketprep.operators.impute import interpolate
+from marketprep.operators.skew import with_halo
 from marketprep.plans import market
 
 
@@ -184,3 +188,25 @@ def test_halo_reaches_back_across_small_partitions(spark):
     cols = ["date", "daily_return", "volatility_30d"]
     assert_rows_close([tuple(r) for r in spread.select(*cols).collect()],
                       [tuple(r) for r in plain.select(*cols).collect()], places=9)
+
+
+def test_copies_of_a_bar_share_a_range(spark):
+    # A made-up series of 40 days with five equal bars each.
+    day = dt.date(2020, 1, 1)
+    bars = spark.createDataFrame([("A", day + dt.timedelta(k // 5), *[float(k // 5)] * 4, 1) for k in range(200)],
+                                 "ticker string, date date, open double, high double, low double, close double, volume long")
+    ranges = with_halo(bars, "ticker", s.BAR_ORDER, partitions=16).where("not __halo").select("date", "__pid").distinct()
+    assert ranges.select("__pid").distinct().count() > 4
+    assert ranges.count() == 40
+
+
+def test_wide_rows_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).select((F.col("id") % 100).cast("string").alias("k"), "id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("v"))
+    lagged = skew.per_series(rows, "k", ["id"], lambda d, keys: d.withColumn("before", F.lag("id").over(s.series_window(keys, ["id"]))))
+    assert lagged.rdd.getNumPartitions() == 100
+    assert lagged.where("before <=> if(id < 100, null, id - 100)").count() == 1000
+    for keys in ((), ("k",)):
+        filled = interpolate(rows, ["v"], keys, [F.col("id").asc()])
+        assert filled.rdd.getNumPartitions() == 100
+        assert filled.where("v is not null").count() == 1000
