@@ -12,17 +12,19 @@ from marketprep.sources.csv_io import export_csv
 from marketprep.sources.tables import with_row_id, write_table
 
 HF_COLUMNS = ("date", "headline", "source", "ticker", "url")
+# A larger corpus is exported as several files, each written and read by a task of its own.
+ROWS_PER_FILE = 3_000_000
 
 
 def curated(spark: SparkSession, root: str) -> DataFrame:
     return tn.curate_ticker_news(landed(spark, root, "raw_ticker_news"), landed(spark, root, "companies"))
 
 
-def curate_ticker_news(spark: SparkSession, root: str) -> DataFrame:
+def curate_ticker_news(spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Store the curated corpus as ``hf_news`` and export it newest first, with a byte-order mark."""
     stored = write_table(with_row_id(curated(spark, root)), table_location(spark, "hf_news"))
     export_csv(stored.select(*HF_COLUMNS), export_location(spark, "hf_news_csv"),
-               [F.col("date").desc_nulls_last()], bom=True)
+               [F.col("date").desc_nulls_last()], bom=True, files=-(-stored.count() // rows_per_file))
     return stored.select(*HF_COLUMNS)
 
 

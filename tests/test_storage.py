@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketprep.operators.merge import insert_missing, require_unique_key
-from marketprep.plans import market, storage
-from marketprep.plans.common import table_location
+from marketprep.plans import market, storage, ticker_news
+from marketprep.plans.common import export_location, table_location
 from marketprep.plans.reference_sql import reference_sql
-from marketprep.sources.csv_io import BOM, export_csv
+from marketprep.sources.csv_io import BOM, export_csv, read_csv
 from marketprep.sources.tables import read_stored
 from tests.conftest import assert_rows_close, duck, spark_rows
 
@@ -115,3 +118,31 @@ def test_results_outlive_the_replacement_of_their_table(spark, sf001):
     assert bars.count() == widened.count() == stored.count()
     assert {"id", "open", "indicator_ewm_12"} <= set(stored.columns)
     assert stored.select("id").exceptAll(bars.select("id")).count() == 0
+
+
+def test_large_exports_are_read_in_parts(spark, tmp_path):
+    # Made-up texts: one with quotes and a comma, two with a line break.
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("text", T.StringType())])
+    for i, (odd, parts) in enumerate([('say "a", b', True), ("a\rb", False), ("a\nb", False)]):
+        rows = [(k, odd if k == 7 else f"text {k}") for k in range(3000)]
+        path = export_csv(spark.createDataFrame(rows, schema), str(tmp_path / str(i)), [F.col("n").asc()])
+        with_small_parts = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+        try:
+            found = read_csv(spark, path, schema)
+            assert (found.rdd.getNumPartitions() > 1) == parts
+            assert sorted(tuple(r) for r in found.collect()) == rows
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", with_small_parts)
+
+
+def test_corpus_export_in_several_files_is_sorted_and_whole(spark, sf0001):
+    stored = ticker_news.curate_ticker_news(spark, sf0001, rows_per_file=100)
+    path = export_location(spark, "hf_news_csv")
+    files = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    assert len(files) > 1
+    found = [[tuple(r) for r in read_csv(spark, f"{path}/{f}", storage.CSV_TABLES["hf_news"]).collect()] for f in files]
+    dates = [r[0] for rows in found for r in rows]
+    assert dates == sorted(dates, reverse=True)
+    blank = [tuple(v or None for v in r) for r in stored.collect()]
+    assert Counter(tuple(v or None for v in r) for rows in found for r in rows) == Counter(blank)
