@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketprep.functions.numeric import finite
 from marketprep.operators.ordering import global_position, position_rows
-from marketprep.operators.skew import HOT_SERIES_ROWS, series_sizes, spread_series
+from marketprep.operators.skew import HOT_SERIES_ROWS, ROWS_PER_TASK, series_sizes, spread_series
 
 MIN_PREDICTORS = 2
 MIN_KNOWN_TARGETS = 50
@@ -51,7 +51,7 @@ def interpolate_by_key(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
 
 
 def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Column], suffix: str = "",
-                         keys: Sequence[str] = ()) -> DataFrame:
+                         keys: Sequence[str] = (), rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Fill NULLs linearly by row position in ``order``, within each ``keys`` group if given.
 
     Rows are numbered by a range-partitioned sort on (keys, order) (see
@@ -59,10 +59,12 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
     many partitions. Each partition fills from its own rows and, at its
     edges, from the nearest known values of earlier and later partitions,
     found from one small summary row per partition; a carried value is used
-    only when it belongs to the same key. No window spans a whole key.
+    only when it belongs to the same key. No window spans a whole key, and
+    in large tables each task fills a single partition of about
+    ``rows_per_task`` rows.
     """
     keys = list(keys)
-    p = position_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order])
+    p = position_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], rows_per_task=rows_per_task)
     rows = p.rows.withColumn("__pos", global_position(p))
     key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
 
@@ -114,7 +116,9 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
         prev = same_key(F.when(inner_prev.isNotNull(), inner_prev).otherwise(carry(before)))
         nxt = same_key(F.when(inner_next.isNotNull(), inner_next).otherwise(carry(after)))
         new[c + suffix] = _fill(F.col(c), F.col("__pos"), prev, nxt)
-    return spread_series(rows, ["__pid"], p.total).withColumns(new).drop("__pid", "__idx", "__pos")
+    if p.total > rows_per_task * df.sparkSession.sparkContext.defaultParallelism:
+        rows = rows.repartitionById(max(p.offsets) + 1, F.col("__pid"))
+    return rows.withColumns(new).drop("__pid", "__idx", "__pos")
 
 
 def interpolate(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[Column],

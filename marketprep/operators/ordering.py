@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketprep.operators.skew import ROWS_PER_TASK
 from marketprep.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
@@ -28,11 +29,15 @@ class Positioned:
     total: int
 
 
-def position_rows(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> Positioned:
-    """Number ``df``'s rows 0..n-1 in ``order`` (ties broken arbitrarily but consistently)."""
+def position_rows(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
+                  rows_per_task: int = ROWS_PER_TASK) -> Positioned:
+    """Number ``df``'s rows 0..n-1 in ``order`` (ties broken arbitrarily but consistently).
+
+    Unless ``partitions`` is given, there are enough of them to hold about ``rows_per_task`` rows each.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_task))
     tagged = df.withColumn("__tie", F.monotonically_increasing_id())
     keys = [*order, F.col("__tie").asc()]
     ranged = tagged.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)

@@ -242,11 +242,11 @@ def _preprocess_series(spark: SparkSession, name: str, features: DataFrame, cuto
     return counts, _summary(nulls, robust, standard)
 
 
-def _interpolate_gaps(df: DataFrame, cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Interpolate the columns that have NULLs (one count first; the ordered pass only when needed)."""
+def _interpolate_gaps(df: DataFrame, cols: Sequence[str], order: Sequence[Column], steps: StoredSteps) -> DataFrame:
+    """Interpolate the columns that have NULLs (one count first; the ordered pass only when needed, and only once)."""
     nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
     gaps = [c for c in cols if nulls[c]]
-    return interpolate_in_order(df, gaps, order) if gaps else df
+    return steps.store(interpolate_in_order(df, gaps, order)) if gaps else df
 
 
 def _preprocess_news(spark: SparkSession, table_name: str, table: DataFrame, feature_cols: Sequence[str],
@@ -254,8 +254,8 @@ def _preprocess_news(spark: SparkSession, table_name: str, table: DataFrame, fea
     with StoredSteps(spark) as steps:
         train, test = _sides(steps.store(_split(_as_double(table, feature_cols), cutoff)))
         order = [F.col("date").asc()]
-        train = _interpolate_gaps(train, feature_cols, order)
-        test = _interpolate_gaps(test, feature_cols, order)
+        train = _interpolate_gaps(train, feature_cols, order, steps)
+        test = _interpolate_gaps(test, feature_cols, order, steps)
         train, test, robust, standard = scale_splits(train, test, (), feature_cols)
         counts = _write_sides(spark, table_name, train, test, scaler_state(robust, standard))
     return counts, {"imputed": ",".join(feature_cols), "scaled": _scaled(standard)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -286,3 +287,11 @@ def test_indicator_null_profile_against_pandas(spark, folder):
     for c in jobs.INDICATOR_PROFILE_COLUMNS:
         values = pd.to_numeric(table[c], errors="coerce").astype(float)
         assert got[c] == (int((~np.isfinite(values)).sum()), len(table)), c
+
+
+def test_ordered_interpolation_gives_each_task_few_rows(spark):
+    df = spark.range(20_000).select(F.col("id").alias("i"), F.when(F.col("id") % 3 > 0, F.col("id").cast("double")).alias("v"))
+    filled = interpolate_in_order(df, ["v"], [F.col("i")], rows_per_task=500).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(r["task"] for r in filled).values()) <= 1000
+    assert len(filled) == 20_000
+    assert all(r["v"] == (1.0 if r["i"] == 0 else pytest.approx(r["i"])) for r in filled)
