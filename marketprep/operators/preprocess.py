@@ -41,7 +41,8 @@ class NullReport:
     interpolated: list[str] = field(default_factory=list)
 
 
-def _finite_all(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def finite_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """NaN and infinities of ``cols`` as NULL."""
     dbl = [c for c in cols if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))]
     return df.withColumns({c: finite(F.col(c)) for c in dbl}) if dbl else df
 
@@ -58,13 +59,14 @@ def handle_nulls(train: DataFrame, test: DataFrame, key: str | None, order: Sequ
     else by interpolation within the split (and the series ``key``). Earlier
     fills feed later models; a column NULL only in test stays NULL there.
 
-    Given ``steps``, both sides are taken for scans of stored rows, and intermediate tables are kept there; otherwise
-    all are stored in the shared folder. A run of regressions is fitted from one set of moments (see
+    Given ``steps``, both sides are taken for scans of stored rows without NaN or infinities (see ``finite_numbers``),
+    and intermediate tables are kept there; otherwise all are stored in the shared folder. A run of regressions is fitted from one set of moments (see
     ``PatternMoments``) and applied at once; only an interpolation makes the training side be read again.
     """
     store = (steps or StoredSteps(train.sparkSession)).store
     cols = prof.numeric_columns(train, exclude=exclude)
-    train, test = _finite_all(train, cols), _finite_all(test, cols)
+    if steps is None:
+        train, test = finite_numbers(train, cols), finite_numbers(test, cols)
     rows, nulls, means = column_means(train, cols)
     report = NullReport([c for c in cols if rows and nulls[c] / rows > prof.MAX_NULL_FRACTION])
     kept = [c for c in cols if c not in report.dropped]

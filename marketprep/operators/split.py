@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIN_RATIO = 0.85
@@ -16,17 +16,16 @@ def cutoff_date(df: DataFrame, ratio: float = TRAIN_RATIO, date_col: str = "date
 
     Returns the cutoff and ``n``. Fails when there are no dates or the
     position is past the last date (a ratio of 1). The distinct dates are
-    one row per calendar day, so the ordered pick reads a bounded set.
+    one row per calendar day, so they are numbered in one task. ``df`` is read once.
     """
     dates = df.select(F.col(date_col).alias("d")).where(F.col("d").isNotNull()).distinct()
-    n = dates.count()
-    if n == 0:
+    numbered = dates.select("d", F.row_number().over(Window.orderBy("d")).alias("place"), F.count("*").over(Window.partitionBy()).alias("n"))
+    row = numbered.where(F.col("place") == F.least(F.floor(F.col("n") * F.lit(float(ratio))) + 1, "n")).first()
+    if row is None:
         raise ValueError("no dates to split")
-    k = math.floor(n * ratio)
-    if k >= n:
+    if math.floor(row["n"] * ratio) >= row["n"]:
         raise ValueError(f"ratio {ratio} leaves no test dates")
-    row = dates.orderBy("d").offset(k).limit(1).collect()
-    return row[0]["d"], n
+    return row["d"], row["n"]
 
 
 def split_label(date_col: str, cutoff: dt.date):

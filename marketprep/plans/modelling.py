@@ -22,13 +22,14 @@ from marketprep.operators import split as sp
 from marketprep.operators.drift import distribution_distance
 from marketprep.operators.impute import RegressionImputer, interpolate, interpolate_in_order
 from marketprep.operators.preprocess import handle_nulls as impute_splits
-from marketprep.operators.preprocess import scale_splits
+from marketprep.operators.preprocess import finite_numbers, scale_splits
 from marketprep.operators.scale import RobustScaler, StandardScaler, approx_quantiles, scaler_state
 from marketprep.operators.series import BAR_ORDER
 from marketprep.operators.skew import per_series
 from marketprep.plans import news as news_jobs
 from marketprep.plans import ticker_news as ticker_jobs
 from marketprep.plans.common import indicator_bars, stock_bars, table_location
+from marketprep.session import wide_rows
 from marketprep.sources.tables import StoredSteps, with_row_id, write_table
 
 # The stock return table: bar values and per-bar changes.
@@ -234,8 +235,9 @@ def _preprocess_series(spark: SparkSession, name: str, features: DataFrame, cuto
 
     The labelled table is computed once and stored for the time of the job: every fit and both sides read it.
     """
-    with StoredSteps(spark) as steps:
-        train, test = _sides(steps.store(_split(features, cutoff)))
+    with StoredSteps(spark) as steps, wide_rows(spark):
+        table = finite_numbers(features, prof.numeric_columns(features, exclude=("id",)))
+        train, test = _sides(steps.store(_split(table, cutoff)))
         train, test, nulls = impute_splits(train, test, key="ticker", order=bar_order(), steps=steps)
         train, test, robust, standard = scale_splits(train, test)
         counts = _write_sides(spark, name, train, test, scaler_state(robust, standard))
@@ -274,14 +276,15 @@ def _summary(nulls, robust, standard) -> dict:
 REPORT_SCHEMA = "table_name string, split string, rows bigint, dropped string, imputed string, scaled string"
 
 
-def feature_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four feature tables computed from the landed tables (lazily; nothing runs here)."""
-    return {
-        "stock_prices": feat.stock_features(stock_bars(spark, root)),
-        "market_indicators": feat.indicator_features(indicator_bars(spark, root)),
-        "news_articles": _news_feature_table(spark, root),
-        "hf_news": feat.news_features(with_row_id(ticker_jobs.curated(spark, root)), with_sources=False),
+def feature_tables(spark: SparkSession, root: str, names: Sequence[str] = SPLIT_TABLES) -> dict[str, DataFrame]:
+    """The named feature tables, to be computed from the landed tables. Only the sizes of their series are counted here."""
+    tables = {
+        "stock_prices": lambda: feat.stock_features(stock_bars(spark, root)),
+        "market_indicators": lambda: feat.indicator_features(indicator_bars(spark, root)),
+        "news_articles": lambda: _news_feature_table(spark, root),
+        "hf_news": lambda: feat.news_features(with_row_id(ticker_jobs.curated(spark, root)), with_sources=False),
     }
+    return {name: tables[name]() for name in names}
 
 
 def preprocess(spark: SparkSession, tables: dict[str, DataFrame], cutoff: dt.date) -> DataFrame:
@@ -301,8 +304,7 @@ def preprocess(spark: SparkSession, tables: dict[str, DataFrame], cutoff: dt.dat
 
 def _run(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     cutoff, _ = _stock_cutoff(spark, root)
-    tables = feature_tables(spark, root)
-    return preprocess(spark, {n: tables[n] for n in names}, cutoff)
+    return preprocess(spark, feature_tables(spark, root, names), cutoff)
 
 
 def preprocess_stock_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -295,3 +295,12 @@ def test_ordered_interpolation_gives_each_task_few_rows(spark):
     assert max(Counter(r["task"] for r in filled).values()) <= 1000
     assert len(filled) == 20_000
     assert all(r["v"] == (1.0 if r["i"] == 0 else pytest.approx(r["i"])) for r in filled)
+
+
+def test_cutoff_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    # Made-up trading days, each twice.
+    days = spark.sparkContext.parallelize([(dt.date(2024, 1, 1 + i % 20),) for i in range(40)], 2)
+    rows = spark.createDataFrame(days.map(lambda r: (read.add(1), r)[1]), "date date")
+    assert cutoff_date(rows) == (dt.date(2024, 1, 18), 20)
+    assert read.value == 40
