@@ -11,6 +11,7 @@ import pytest
 
 from marketprep.operators import events
 from marketprep.operators.correlate import leading_series
+from marketprep.operators.drift import distribution_distance
 from marketprep.operators.mentions import company_mentions
 from marketprep.operators.split import cutoff_date
 from marketprep.plans import market, modelling, news, panel, ticker_news
@@ -166,3 +167,10 @@ def test_feature_drift(spark, root):
             assert r.distance == pytest.approx(np.abs(share[0] - share[1]).max(), abs=1e-9)
         else:
             assert r.distance is None
+
+
+def test_distances_do_not_depend_on_the_number_of_ranges(spark):
+    values = [(side, float(k % 37), float(k) if k % 5 else None) for k in range(400) for side in (["train"] if k % 3 else ["train", "test"])]
+    df = spark.createDataFrame(values, "side string, a double, b double")
+    few, many = (distribution_distance(df, ["a", "b"], "side", ("train", "test"), values_per_task=n).collect() for n in (10**6, 20))
+    assert few == many and [r.train_n for r in few] == [400, 320]
