@@ -14,9 +14,8 @@ import base64
 import codecs
 import os
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from marketprep.llm.batches import annotate
 from marketprep.llm.tokens import SPLIT
 
 STRETCH = 1 << 20  # characters split at a time
-MOST_STATES = 60_000  # further states are not kept, but made whenever they are needed
+MOST_STATES = 60_000  # pieces that need further states are read token by token
 MOST_PAIRS = 500_000  # of neighbours, likewise forgotten
 MOST_PIECES = 300_000  # a task forgets the tokens of earlier pieces beyond so many
 DECODED = 1 << 16  # tokens decoded at a time
@@ -63,6 +62,7 @@ class Transducer:
         self.start = State((((None,), b""),))
         self.states = {self.start.guesses: self.start}
         self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.longest = max(map(len, ranks))
 
     def edges(self, token: int | None) -> tuple[list[Edge], list[Edge]]:
         """What stands at the left and the right edge of a token while its bytes are merged, and from and until which rank.
@@ -103,6 +103,15 @@ class Transducer:
                     return False
         return bool(left)
 
+    def stays(self, pair: tuple[int | None, int]) -> bool:
+        """What ``stay`` tells of a pair, remembered."""
+        found = self.pairs.get(pair)
+        if found is None:
+            if len(self.pairs) >= MOST_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[pair] = self.stay(*pair)
+        return found
+
     def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte and the tokens that are certain now."""
         ahead: list[Guess] = []
@@ -113,13 +122,7 @@ class Transducer:
                 ahead.append((tokens, part))
             if ended is None and part in self.ranks:
                 token = self.ranks[part]
-                pair = tokens[-1], token
-                stays = self.pairs.get(pair)
-                if stays is None:
-                    if len(self.pairs) >= MOST_PAIRS:
-                        self.pairs.clear()
-                    stays = self.pairs[pair] = self.stay(*pair)
-                if stays:
+                if self.stays((tokens[-1], token)):
                     ended = (*tokens, token), b""
         ahead.append(ended)
         certain = ()
@@ -129,8 +132,6 @@ class Transducer:
                 certain = ended[0][1:shared]
                 ahead = [(tokens[shared - 1 :], part) for tokens, part in ahead]
         guesses = tuple(ahead)
-        if len(self.states) >= MOST_STATES:
-            return self.states.get(guesses) or State(guesses), certain
         after = self.states.setdefault(guesses, State(guesses))
         state.steps[byte] = after, certain
         return after, certain
@@ -141,10 +142,40 @@ class Transducer:
             return (self.ranks[piece],)
         state, out = self.start, []
         for byte in piece:
-            state, certain = state.steps.get(byte) or self.step(state, byte)
+            known = state.steps.get(byte)
+            if known is None:
+                if len(self.states) >= MOST_STATES:
+                    return self.follow(piece, out)
+                known = self.step(state, byte)
+            state, certain = known
             out += certain
         return (*out, *state.guesses[-1][0][1:])
 
+    def follow(self, piece: bytes, certain: Sequence[int] = ()) -> tuple[int, ...]:
+        """The tokens of one piece, of which the first are certain, by a single guess at a time and without making states.
+
+        The longest next token is tried first. Only one guess can end at a place, so a place from which none leads on is not tried again.
+        """
+        ranks, pairs, longest, size = self.ranks, self.pairs, self.longest, len(piece)
+        at = sum(len(self.tokens[token]) for token in certain)
+        tokens, places, dead = [None, *certain], [at] * (len(certain) + 1), set()
+        before = tokens[-1]
+        while at < size:
+            for end in range(min(at + longest, size), at, -1):
+                part = piece[at:end]
+                if part in ranks and end not in dead:
+                    pair = before, ranks[part]
+                    if pairs[pair] if pair in pairs else self.stays(pair):
+                        before, at = pair[1], end
+                        tokens.append(before)
+                        places.append(at)
+                        break
+            else:
+                dead.add(places.pop())
+                tokens.pop()
+                before, at = tokens[-1], places[-1]
+        return tuple(tokens[1:])
+
 
 def split_text(text: str, pattern: regex.Pattern, stretch: int = STRETCH) -> Iterator[list[str]]:
     """The matches of a pattern that covers all text, in lists of bounded size.
@@ -172,20 +203,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @cache
-def load_encoder(path: str) -> Callable[[str | None], array]:
-    """A function from text to token ids, shared by the tasks of a worker."""
+def load_encoder(path: str) -> Callable[[str | None], bytes]:
+    """A function from text to token ids, as 32-bit integers in a row, shared by the tasks of a worker."""
     machine, pattern = Transducer(read_ranks(path)), regex.compile(SPLIT)
-    known: dict[str, tuple[int, ...]] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(text: str | None) -> array:
-        ids = array("i")
+    def encode(text: str | None) -> bytes:
+        ids = []
         for pieces in split_text(text or "", pattern):
             if len(known) > MOST_PIECES:
                 known.clear()
             for piece in set(pieces).difference(known):
-                known[piece] = machine.encode(piece.encode())
-            ids.extend(chain.from_iterable(map(known.__getitem__, pieces)))
-        return ids
+                known[piece] = array("i", machine.encode(piece.encode())).tobytes()
+            ids.append(b"".join(map(known.__getitem__, pieces)))
+        return b"".join(ids)
 
     return encode
 

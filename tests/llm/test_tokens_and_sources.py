@@ -62,6 +62,16 @@ def test_transducer_equals_plain_merges(monkeypatch, states):
             assert [*machine.encode(text)] == ([ranks[text]] if text in ranks else plain_merges(ranks, text))
 
 
+def test_pieces_beyond_the_known_states_are_read_without_new_ones(monkeypatch):
+    ranks = transducer.read_ranks(transducer.default_ranks())
+    machine = transducer.Transducer(ranks)
+    machine.encode(b" thestied")
+    monkeypatch.setattr(transducer, "MOST_STATES", 0)
+    monkeypatch.setattr(transducer.Transducer, "step", None)
+    for piece in (" thestieding", " thest", " uecomenté", "zzzzzzzzzzzz", "日本" * 40):  # invented words
+        assert [*machine.encode(piece.encode())] == ([ranks[piece.encode()]] if piece.encode() in ranks else plain_merges(ranks, piece.encode()))
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="lacks the bytes"):
         transducer.Transducer({b"a": 0})
