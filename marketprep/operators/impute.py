@@ -60,8 +60,8 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
     edges, from the nearest known values of earlier and later partitions,
     found from one small summary row per partition; a carried value is used
     only when it belongs to the same key. No window spans a whole key, and
-    in large tables each task fills a single partition of about
-    ``rows_per_task`` rows.
+    in tables of more than ``rows_per_task`` rows each task fills a single
+    partition of at most about so many.
     """
     keys = list(keys)
     p = position_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], rows_per_task=rows_per_task)
@@ -116,7 +116,7 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
         prev = same_key(F.when(inner_prev.isNotNull(), inner_prev).otherwise(carry(before)))
         nxt = same_key(F.when(inner_next.isNotNull(), inner_next).otherwise(carry(after)))
         new[c + suffix] = _fill(F.col(c), F.col("__pos"), prev, nxt)
-    if p.total > rows_per_task * df.sparkSession.sparkContext.defaultParallelism:
+    if p.total > rows_per_task:
         rows = rows.repartitionById(max(p.offsets) + 1, F.col("__pid"))
     return rows.withColumns(new).drop("__pid", "__idx", "__pos")
 

@@ -297,6 +297,13 @@ def test_ordered_interpolation_gives_each_task_few_rows(spark):
     assert all(r["v"] == (1.0 if r["i"] == 0 else pytest.approx(r["i"])) for r in filled)
 
 
+def test_ordered_interpolation_does_not_join_ranges_of_a_middling_table(spark):
+    df = spark.range(3_000).select(F.col("id").alias("i"), F.when(F.col("id") % 3 > 0, F.col("id").cast("double")).alias("v"))
+    filled = interpolate_in_order(df, ["v"], [F.col("i")], rows_per_task=1000).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(r["task"] for r in filled).values()) <= 1500
+    assert sorted((r["i"], r["v"]) for r in filled)[1:] == [(i, pytest.approx(i)) for i in range(1, 3_000)]
+
+
 def test_cutoff_reads_its_input_once(spark):
     read = spark.sparkContext.accumulator(0)
     # Made-up trading days, each twice.
