@@ -170,6 +170,16 @@ def test_source_audit_equals_plain_counts(docs, monkeypatch, slice_terms, block)
     assert sorted(tuple(r) for r in found.collect()) == expected and {r[0] for r in expected} == {"de", "en", "xx"}
 
 
+def test_source_audit_reads_texts_once_however_many_slices_the_terms_have(spark, docs):
+    tracker, context, jobs_run = spark.sparkContext.statusTracker(), spark.sparkContext, []
+    for slice_terms in (1_000_000, 9):
+        context.setJobGroup(f"audit-{slice_terms}", "source audit")
+        divergence.audit_sources(docs, slice_terms=slice_terms)
+        jobs_run.append(len(tracker.getJobIdsForGroup(f"audit-{slice_terms}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run[0] == jobs_run[1] > 0
+
+
 def test_source_audit_without_frequent_terms_or_rows(docs):
     found = divergence.audit_sources(docs, min_docs=1000).collect()
     assert {(r.part, r.value) for r in found} == {("pair", 0)} and len(found) == 5 * 4 * 2 + 2
