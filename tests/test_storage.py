@@ -15,7 +15,7 @@ from marketprep.operators.merge import insert_missing, require_unique_key
 from marketprep.plans import market, storage, ticker_news
 from marketprep.plans.common import export_location, table_location
 from marketprep.plans.reference_sql import reference_sql
-from marketprep.sources.csv_io import BOM, export_csv, read_csv
+from marketprep.sources.csv_io import BOM, export_csv, in_one_task, pack_rows, read_csv
 from marketprep.sources.tables import read_stored
 from tests.conftest import assert_rows_close, duck, spark_rows
 
@@ -61,6 +61,20 @@ def test_csv_round_trip_keeps_awkward_fields(spark):
     assert_rows_close(spark_rows(back), expected)
 
 
+def test_rows_of_a_single_file_are_handed_on_compressed_and_in_order(spark, sf001):
+    bars = market.load_stock_prices(spark, sf001).select("date", "open", "high", "low", "close", "volume", "ticker").orderBy("date", "ticker", "close")
+    text = bars.select(F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()[0]
+    assert pack_rows(bars.withColumns({c: F.col(c).cast("string") for c in ("open", "high", "low", "close")})).select(F.sum(F.octet_length("block"))).first()[0] < text / 2
+    together = in_one_task(bars)
+    assert together.rdd.getNumPartitions() == 1
+    assert [tuple(r) for r in together.collect()] == [(r.date, *(None if v is None else str(v) for v in r[1:5]), r.volume, r.ticker) for r in bars.collect()]
+
+
+def test_an_empty_table_is_exported_as_a_header(spark, tmp_path):
+    export_csv(spark.createDataFrame([], "a int, b double"), str(tmp_path / "none"), [F.col("a")])
+    assert _single_csv(str(tmp_path / "none")) == "a,b\n"
+
+
 def test_missing_csv_loads_no_rows(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     assert storage.load_csv_table(spark, "hf_news", folder + "/absent").count() == 0
