@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketprep.functions.numeric import finite
+from marketprep.operators import skew
 from marketprep.operators.ordering import global_position, position_rows
-from marketprep.operators.skew import HOT_SERIES_ROWS, ROWS_PER_TASK, series_sizes, spread_series
+from marketprep.operators.skew import HOT_SERIES_ROWS, series_sizes, spread_series
 
 MIN_PREDICTORS = 2
 MIN_KNOWN_TARGETS = 50
@@ -51,7 +52,7 @@ def interpolate_by_key(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
 
 
 def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Column], suffix: str = "",
-                         keys: Sequence[str] = (), rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                         keys: Sequence[str] = (), rows_per_task: int | None = None) -> DataFrame:
     """Fill NULLs linearly by row position in ``order``, within each ``keys`` group if given.
 
     Rows are numbered by a range-partitioned sort on (keys, order) (see
@@ -61,9 +62,9 @@ def interpolate_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Col
     found from one small summary row per partition; a carried value is used
     only when it belongs to the same key. No window spans a whole key, and
     in tables of more than ``rows_per_task`` rows each task fills a single
-    partition of at most about so many.
+    partition of at most about so many (``skew.ROWS_PER_TASK`` unless given).
     """
-    keys = list(keys)
+    keys, rows_per_task = list(keys), rows_per_task or skew.ROWS_PER_TASK
     p = position_rows(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], rows_per_task=rows_per_task)
     rows = p.rows.withColumn("__pos", global_position(p))
     key_struct = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
